@@ -29,7 +29,10 @@ SEGMENT = ["qPersonas", "qMascotas"]
 # Columns that break ties between rows requested at the same earliest time. They
 # are always read, so every job keeps the same row of a tied group.
 TIEBREAK = ["TipoPrograma", "tomador", "Documento_cliente", "FechaRescindido",
-            "valorCuota_1", "valorUltimaCuota", "unnamed_21"]
+            "valorCuota_1", "valorUltimaCuota", "unnamed_21", "edad",
+            "fechaIdealPago_CuotaCancelada"]
+# Wide text columns also break ties, but only in jobs that read them anyway.
+WIDE_TIEBREAK = ["Cuotas", "GestionesRecaudo", "Observaciones"]
 
 CLEAN_COLUMNS = [
     "codigoPrograma", "EstadoActual", "fechaSolicitud", "FechaRescindido", "tomador",
@@ -52,7 +55,8 @@ def earliest_rows(programas: DataFrame, columns: Sequence[str] = ()) -> DataFram
     Only the requested columns (plus keys and tie-breakers) enter the shuffle.
     """
     wanted = list(dict.fromkeys([*KEYS, "fechaSolicitud", *TIEBREAK, *columns]))
-    kept = keep_earliest(programas.select(*wanted), KEYS, "fechaSolicitud", TIEBREAK)
+    tiebreak = [*TIEBREAK, *[c for c in WIDE_TIEBREAK if c in columns]]
+    kept = keep_earliest(programas.select(*wanted), KEYS, "fechaSolicitud", tiebreak)
     out = list(dict.fromkeys([*KEYS, "fechaSolicitud", *columns])) if columns else wanted
     return kept.select(*out)
 
@@ -232,7 +236,9 @@ earliest AS (
       PARTITION BY codigoPrograma, EstadoActual
       ORDER BY fechaSolicitud ASC NULLS LAST, TipoPrograma NULLS FIRST, tomador NULLS FIRST,
                Documento_cliente NULLS FIRST, FechaRescindido NULLS FIRST, valorCuota_1 NULLS FIRST,
-               valorUltimaCuota NULLS FIRST, unnamed_21 NULLS FIRST) AS rn_
+               valorUltimaCuota NULLS FIRST, unnamed_21 NULLS FIRST, edad NULLS FIRST,
+               fechaIdealPago_CuotaCancelada NULLS FIRST, Cuotas NULLS FIRST,
+               GestionesRecaudo NULLS FIRST, Observaciones NULLS FIRST) AS rn_
     FROM programas) WHERE rn_ = 1)"""
 
 PARSED_FIELDS_SQL = """
