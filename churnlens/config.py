@@ -80,6 +80,12 @@ GBT_DEPTH = 7
 GBT_STEP = 0.1
 GBT_ROW_SAMPLE = 0.8
 GBT_FEATURE_SAMPLE = 0.9
+# Smallest number of training rows in a tree node. It stands in for the default
+# minimum child hessian weight (1.0) of second-order boosting under log-loss,
+# where each row weighs p(1 - p): 4 rows near p = 0.5, about 20 once
+# predictions reach 0.95. MLlib's own default of 1 row lets depth-7 trees
+# memorise single rows.
+GBT_MIN_LEAF_ROWS = 20
 
 UNDERSAMPLE_SEED = 42
 SPLIT_SEED = 100
