@@ -40,12 +40,15 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
 
 def merge_keyed(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[str],
                 combine: Callable[[DataFrame, DataFrame], DataFrame],
-                buckets: int = BUCKETS) -> None:
+                buckets: int = BUCKETS, bucket_keys: Sequence[str] | None = None) -> None:
     """Merge ``incoming`` into the keyed table at ``path``.
 
     ``combine(stored, incoming)`` gets the stored rows of the touched buckets and
     the incoming rows, with the same columns, and returns the rows to keep.
+    Buckets hash ``bucket_keys`` (default: the keys); bucketing by a prefix of
+    the key keeps all rows of that prefix in one bucket.
     """
+    keys = list(bucket_keys or keys)
     incoming = incoming.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
     if path_exists(spark, path):
         touched = incoming.select(BUCKET).distinct()

@@ -183,3 +183,8 @@ SELECT codigoPrograma, """ + ", ".join(
     f"max(CASE WHEN comentario = '{v}' THEN fechaEnvio END) AS {n}_ultimoEnvio"
     for v, n in config.OUTCOME_COLUMNS.items()) + """
 FROM attempts GROUP BY 1"""
+
+COLLECTION_OUTCOME_COUNTS_SQL = f"""WITH {ATTEMPTS_CTE}
+SELECT codigoPrograma, """ + ", ".join(
+    f"count_if(comentario = '{v}') AS {n}" for v, n in config.OUTCOME_COLUMNS.items()) + """
+FROM attempts GROUP BY 1"""
