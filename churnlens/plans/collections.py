@@ -10,7 +10,9 @@ from churnlens.functions import json_arrays as J
 from churnlens.functions import parsing as P
 from churnlens.operators.joins import join_lookup, with_scalars
 from churnlens.operators.pivots import count_pivot, multi_pivot
-from churnlens.plans.contracts import CLEAN_ROWS_CTE, KEYS, clean_family_rows, earliest_rows
+from churnlens.plans.contracts import (
+    CLEAN_ROWS_CTE, KEYS, clean_family_rows, earliest_rows, shared_earliest,
+)
 from churnlens.plans.invoices import (
     DISCOUNT_SUMMARY_CTE, INVOICE_OBJECTS_SQL, OBJECT_RE, PREFIX_RE, codes_with_invoices,
     discount_summary_rows,
@@ -40,17 +42,18 @@ def attempt_rows(rows: DataFrame, key: str = "codigoPrograma", col: str = "Gesti
     )
 
 
-def export_attempts(programas: DataFrame) -> DataFrame:
+def export_attempts(programas: DataFrame, earliest: DataFrame | None = None) -> DataFrame:
     """Usable attempts of every de-duplicated export row."""
-    return attempt_rows(earliest_rows(programas, ["GestionesRecaudo"]))
+    rows = earliest if earliest is not None else earliest_rows(programas, ["GestionesRecaudo"])
+    return attempt_rows(rows)
 
 
-def modelled_attempts(programas: DataFrame) -> DataFrame:
+def modelled_attempts(programas: DataFrame, earliest: DataFrame | None = None) -> DataFrame:
     """Attempts of codes that have a clean family row and at least one invoice line."""
-    clean_codes = clean_family_rows(programas).select("codigoPrograma").distinct()
-    attempts = export_attempts(programas)
+    clean_codes = clean_family_rows(programas, earliest=earliest).select("codigoPrograma").distinct()
+    attempts = export_attempts(programas, earliest)
     attempts = attempts.join(clean_codes, "codigoPrograma", "left_semi")
-    return attempts.join(codes_with_invoices(programas), "codigoPrograma", "left_semi")
+    return attempts.join(codes_with_invoices(programas, earliest), "codigoPrograma", "left_semi")
 
 
 def outcome_rarity(attempts: DataFrame, share: float = config.OUTCOME_SHARE) -> DataFrame:
@@ -62,17 +65,18 @@ def outcome_rarity(attempts: DataFrame, share: float = config.OUTCOME_SHARE) ->
         "comentario", "intentos", (F.col("intentos") < F.col("_total") * share).alias("rara"))
 
 
-def frequent_outcome_counts(programas: DataFrame) -> DataFrame:
+def frequent_outcome_counts(programas: DataFrame, earliest: DataFrame | None = None) -> DataFrame:
     """Per code, attempts of each known outcome, rare outcomes folded away."""
-    attempts = modelled_attempts(programas)
+    attempts = modelled_attempts(programas, earliest)
     frequent = outcome_rarity(attempts).where(~F.col("rara")).select("comentario")
     kept = join_lookup(attempts, frequent, "comentario", "left_semi")
     return count_pivot(kept, "codigoPrograma", "comentario", config.OUTCOME_COLUMNS)
 
 
-def with_outcome_counts(rows: DataFrame, programas: DataFrame) -> DataFrame:
+def with_outcome_counts(rows: DataFrame, programas: DataFrame,
+                        earliest: DataFrame | None = None) -> DataFrame:
     """Rows with the four outcome counts of their code; codes without attempts get zeros."""
-    counts = frequent_outcome_counts(programas)
+    counts = frequent_outcome_counts(programas, earliest)
     names = list(config.OUTCOME_COLUMNS.values())
     return rows.join(counts, "codigoPrograma", "left").fillna(0, names)
 
@@ -99,8 +103,9 @@ def rare_collection_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 def collection_outcome_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per summarised contract row, attempts of each known frequent outcome."""
     programas = read_programas(spark, source_dir)
-    rows = discount_summary_rows(programas).select(*KEYS)
-    return with_outcome_counts(rows, programas) \
+    earliest = shared_earliest(programas)
+    rows = discount_summary_rows(programas, earliest=earliest).select(*KEYS)
+    return with_outcome_counts(rows, programas, earliest) \
         .select(*KEYS, *config.OUTCOME_COLUMNS.values())
 
 

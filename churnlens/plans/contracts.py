@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,8 @@ _CLEAN_SOURCE = [
     "valorCuota_1", "valorUltimaCuota", "fechaIdealPago_CuotaCancelada", "LocalidadVenta",
     "unnamed_21",
 ]
+# Columns of the de-duplicated rows that the feature jobs share.
+SHARED_SOURCE = [*_CLEAN_SOURCE, "Cuotas", "GestionesRecaudo"]
 
 
 # --------------------------------------------------------------------------- frames
@@ -61,6 +64,11 @@ def earliest_rows(programas: DataFrame, columns: Sequence[str] = ()) -> DataFram
     return kept.select(*out)
 
 
+def shared_earliest(programas: DataFrame) -> DataFrame:
+    """De-duplicated rows with every column the feature steps read, persisted for reuse."""
+    return earliest_rows(programas, SHARED_SOURCE).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def as_of_time(programas: DataFrame) -> DataFrame:
     """One row: the latest request time of the whole export, ``fecha_corte``."""
     return programas.agg(F.max("fechaSolicitud").alias("fecha_corte"))
@@ -75,9 +83,13 @@ def parsed_fields() -> list:
     ]
 
 
-def clean_family_rows(programas: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Cleaned family contract rows with ``extra`` raw columns carried along."""
-    rows = earliest_rows(programas, [*_CLEAN_SOURCE, *extra])
+def clean_family_rows(programas: DataFrame, extra: Sequence[str] = (),
+                      earliest: DataFrame | None = None) -> DataFrame:
+    """Cleaned family contract rows with ``extra`` raw columns carried along.
+
+    ``earliest`` may pass de-duplicated rows computed once for several steps.
+    """
+    rows = earliest if earliest is not None else earliest_rows(programas, [*_CLEAN_SOURCE, *extra])
     rows = cleaning.drop_overflow_rows(rows, "unnamed_21")
     rows = cleaning.drop_missing(rows, ["TipoPrograma"])
     rows = cleaning.drop_shifted_rows(rows, "FechaRescindido")
@@ -113,9 +125,10 @@ def status_columns(status: str = "EstadoActual") -> list:
             binary_label(estado, config.LABEL_INACTIVE, config.LABEL_ACTIVE).alias("etiqueta")]
 
 
-def family_durations(programas: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def family_durations(programas: DataFrame, extra: Sequence[str] = (),
+                     earliest: DataFrame | None = None) -> DataFrame:
     """Imputed clean rows with durations: the contract base of the feature table."""
-    clean = clean_family_rows(programas, extra)
+    clean = clean_family_rows(programas, extra, earliest)
     return with_duration(imputed_fee_rows(clean), as_of_time(programas))
 
 

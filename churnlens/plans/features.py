@@ -20,7 +20,7 @@ from churnlens.operators.metrics import class_distribution, classification_metri
 from churnlens.operators.sampling import split_by_key, undersample
 from churnlens.plans import members as M
 from churnlens.plans.collections import with_outcome_counts
-from churnlens.plans.contracts import status_columns
+from churnlens.plans.contracts import shared_earliest, status_columns
 from churnlens.plans.invoices import discount_summary_rows
 from churnlens.plans.modelling import (
     fit_churn_model, risk_report_rows, score, write_risk_report,
@@ -39,9 +39,10 @@ FEATURE_COLUMNS = ["codigoPrograma", "estado", "etiqueta", *CATEGORICAL, *NUMERI
 
 def churn_features(programas: DataFrame, members: DataFrame) -> DataFrame:
     """Raw contract export and member rows to the labelled per-contract feature table."""
-    rows = discount_summary_rows(programas)
+    earliest = shared_earliest(programas)
+    rows = discount_summary_rows(programas, earliest=earliest)
     rows = rows.withColumn("cambioCuota", F.col("valorUltimaCuota") - F.col("valorCuota1"))
-    rows = with_outcome_counts(rows, programas)
+    rows = with_outcome_counts(rows, programas, earliest)
     rows = M.with_member_mean_age(rows, members)
     rows = M.with_plan_profession(rows, members)
     rows = M.with_member_counts(rows, M.profession_counts(members), PROFESSIONS)
@@ -50,7 +51,9 @@ def churn_features(programas: DataFrame, members: DataFrame) -> DataFrame:
                        *status_columns())
     rows = rows.where(M.outlier_mask())
     as_text = {c: F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in CATEGORICAL}
-    rows = rows.withColumns(as_text)
+    # Folding counts values before replacing them; the checkpoint keeps the two
+    # passes from recomputing the whole pipeline and bounds the lineage.
+    rows = rows.withColumns(as_text).checkpoint(eager=True)
     folded = fold_rare(rows, CATEGORICAL, config.CATEGORY_SHARE, config.OTHER_TITLE)
     folded = folded.withColumns({c: F.col(c).cast("double") for c in NUMERIC})
     return folded.select(*FEATURE_COLUMNS)

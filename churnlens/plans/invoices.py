@@ -89,9 +89,9 @@ def monthly_discount_profile(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.coalesce(F.sum("valorDescuento"), F.lit(0.0)).alias("descuentoTotal")))
 
 
-def codes_with_invoices(programas: DataFrame) -> DataFrame:
+def codes_with_invoices(programas: DataFrame, earliest: DataFrame | None = None) -> DataFrame:
     """Distinct contract codes with at least one invoice line."""
-    rows = earliest_rows(programas, ["Cuotas"])
+    rows = earliest if earliest is not None else earliest_rows(programas, ["Cuotas"])
     return invoice_rows(rows, ["factura"]).select("codigoPrograma").distinct()
 
 
@@ -102,9 +102,10 @@ def contracts_without_invoices(spark: SparkSession, source_dir: str) -> DataFram
     return clean.join(codes_with_invoices(programas), "codigoPrograma", "left_anti")
 
 
-def discount_summary_rows(programas: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def discount_summary_rows(programas: DataFrame, extra: Sequence[str] = (),
+                          earliest: DataFrame | None = None) -> DataFrame:
     """Clean rows with durations, inner-joined to the invoice figures pooled per code."""
-    base = family_durations(programas, ["Cuotas", *extra])
+    base = family_durations(programas, ["Cuotas", *extra], earliest)
     totals = invoice_totals(invoice_rows(base.select("codigoPrograma", "Cuotas"), SUMMARY_FIELDS))
     return base.drop("Cuotas").join(totals, "codigoPrograma", "inner")
 
