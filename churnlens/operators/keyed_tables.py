@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.dedup import keep_earliest
 
+# Hash buckets of a keyed table. Size them so that a bucket holds around a
+# gigabyte: a merge rewrites whole buckets, so finer buckets mean less rewriting.
 BUCKETS = 64
 BUCKET = "_bucket"
 

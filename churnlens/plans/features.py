@@ -26,6 +26,7 @@ from churnlens.plans.modelling import (
     fit_churn_model, risk_report_rows, score, write_risk_report,
 )
 from churnlens.session import fresh_dir
+from churnlens.sources.reports import write_dated_csv
 from churnlens.sources.tables import read_inscritos, read_programas
 
 CATEGORICAL = config.CATEGORICAL_FEATURES
@@ -92,10 +93,8 @@ def churn_risk_run(spark: SparkSession, source_dir: str, output_dir: str | None
     flagged = score(model, active).where(F.col("prediccion") == 1) \
         .drop("features", "rawPrediction", "probability", "prediction",
               *[c for c in model.transform(active.limit(0)).columns if c.endswith(("__code", "__z"))])
-    flagged.write.mode("overwrite").option("header", True) \
-        .csv(f"{out}/desertores{run_date.isoformat()}.csv")
-    flagged = spark.read.option("header", True).schema(flagged.schema) \
-        .csv(f"{out}/desertores{run_date.isoformat()}.csv")
+    csv_path = write_dated_csv(flagged, out, run_date)
+    flagged = spark.read.option("header", True).schema(flagged.schema).csv(csv_path)
     codes = flagged.select("codigoPrograma").distinct()
     write_risk_report(risk_report_rows(codes, spark.read.parquet(f"{out}/metrics")), out, run_date)
     return flagged

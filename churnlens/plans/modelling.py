@@ -27,6 +27,7 @@ from churnlens.plans.extract import (
     CATEGORICAL, NUMERIC, balanced_rows, labelled, ordinal_indexer, split_rows,
 )
 from churnlens.session import checkpoint_root, fresh_dir
+from churnlens.sources.reports import dated_path
 from churnlens.sources.tables import read_datos_modelo
 
 CODE = "__code"
@@ -133,9 +134,12 @@ def risk_report_rows(flagged: DataFrame, recall: DataFrame, key: str = "codigoPr
 
 
 def write_risk_report(lines: DataFrame, out_dir: str, run_date: dt.date | None = None) -> str:
-    """Write the report as one text file under ``out_dir/desertores<date>.txt``; returns the folder."""
-    run_date = run_date or dt.date.today()
-    path = f"{out_dir.rstrip('/')}/desertores{run_date.isoformat()}.txt"
+    """Write the report as one text file under ``out_dir/desertores<date>.txt``; returns the folder.
+
+    The report is one line per flagged code, so it is small next to the data;
+    it is written by a single task to keep its lines in order.
+    """
+    path = dated_path(out_dir, "desertores", "txt", run_date)
     lines.orderBy("orden").select("texto").coalesce(1).write.mode("overwrite").text(path)
     return path
 

@@ -218,3 +218,13 @@ def test_positions_are_dense_and_ordered(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == list(enumerate(sorted([50, 3, 17, 8, 99, 1, 42]), start=1))
+
+
+def test_features_csv_and_dated_outputs_round_trip(spark, tiny, tmp_path):
+    from churnlens.sources.reports import read_features_csv, write_dated_csv
+    from churnlens.sources.tables import read_datos_modelo
+    extract = read_datos_modelo(spark, tiny)
+    path = write_dated_csv(extract, str(tmp_path), dt.date(2023, 9, 3), stem="datos")
+    assert path.endswith("datos2023-09-03.csv")
+    back = read_features_csv(spark, path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, extract.collect()))
