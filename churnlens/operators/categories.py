@@ -90,9 +90,3 @@ def fold_rare(df: DataFrame, cols: Sequence[str], share: float, label: str) -> D
         replaced[c] = F.when(F.coalesce(keep, F.lit(False)), text).otherwise(F.lit(label))
     return df.withColumns(replaced)
 
-
-def flag_rare(counts: DataFrame, count_col: str, base: DataFrame, base_col: str,
-              share: float, flag: str = "rara") -> DataFrame:
-    """Add ``flag``: ``count_col`` strictly below ``share`` times the one-row ``base``."""
-    return with_scalars(counts, base).withColumn(flag, F.col(count_col) < F.col(base_col) * share) \
-        .drop(base_col)

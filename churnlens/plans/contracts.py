@@ -35,11 +35,6 @@ TIEBREAK = ["TipoPrograma", "tomador", "Documento_cliente", "FechaRescindido",
 # Wide text columns also break ties, but only in jobs that read them anyway.
 WIDE_TIEBREAK = ["Cuotas", "GestionesRecaudo", "Observaciones"]
 
-CLEAN_COLUMNS = [
-    "codigoPrograma", "EstadoActual", "fechaSolicitud", "FechaRescindido", "tomador",
-    "idTomador", "edad", "qPersonas", "qMascotas", "valorCuota1", "valorUltimaCuota",
-    "diaPagoCuota", "LocalidadVenta",
-]
 _CLEAN_SOURCE = [
     "codigoPrograma", "EstadoActual", "fechaSolicitud", "FechaRescindido", "TipoPrograma",
     "tomador", "Documento_cliente", "edad", "inscritos_activos", "mascotas_activas",
@@ -363,3 +358,4 @@ c AS (
   FROM flags)
 SELECT regla, CAST(filas AS BIGINT) AS filas FROM c
 UNPIVOT (filas FOR regla IN (duplicado, desbordado, sin_tipo, fecha_corrida, empresarial, conservadas))"""
+

@@ -8,7 +8,7 @@ cleaning; categories held by too few distinct holders are folded into ``otros``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import config
@@ -108,7 +108,8 @@ def compact_labels() -> list:
             compact_label(F.col("profesion_tomador"), "noIdentificada").alias("profesionTomador")]
 
 
-def outlier_mask() -> object:
+def outlier_mask() -> Column:
+    """Last fee strictly inside its bounds and fewer than two mothers, wives or husbands."""
     caps = {k: config.KINSHIP_CAP for k in ["madre", "esposa", "esposo"]}
     return open_range(F.col("valorUltimaCuota"), config.FEE_LOWER, config.FEE_UPPER) & below_caps(caps)
 

@@ -26,3 +26,10 @@ def test_member_jobs_match_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_member_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_churn_by_locality_matches_sql(spark, folder, request):
+    from churnlens.plans import localities
+    d = request.getfixturevalue(folder)
+    assert_matches_sql(localities.churn_by_locality(spark, d), localities.CHURN_BY_LOCALITY_SQL, d)
