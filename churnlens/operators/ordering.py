@@ -15,9 +15,12 @@ def with_position(df: DataFrame, order: Sequence[str], out: str = "orden", start
     A window without a partition would put every row in one task. Instead the
     rows are range-partitioned and sorted, each partition's row count is taken
     (one row per partition), and a row's position is its partition's offset plus
-    its index inside the partition.
+    its index inside the partition. With an empty ``order`` the rows keep their
+    current partitions and get dense positions in no particular order, which
+    suits interchangeable rows such as exact copies.
     """
-    ordered = (df.orderBy(*order)
+    ordered = (df.orderBy(*order) if order else df)
+    ordered = (ordered
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id())
                .persist(StorageLevel.MEMORY_AND_DISK))

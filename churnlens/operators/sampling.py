@@ -4,8 +4,12 @@
 partitioning. Here each row gets a seeded 64-bit hash of its contents; the
 sample is the ``n`` rows with the smallest hashes. To avoid sorting everything
 in one task, rows are counted per hash prefix (a bounded table of 65,536
-buckets), whole buckets below the boundary are kept, and only the boundary
-bucket is ranked.
+buckets) and whole buckets below the boundary are kept. Inside the boundary
+bucket, rows are counted per hash value (about ``rows / 65,536`` values), which
+fixes the last hash value to take and how many of its rows. Rows sharing a hash
+are copies of each other, so that many of them are taken by dense positions
+computed per partition: a group of copies holding a third of the table never
+lands in one task.
 """
 
 from __future__ import annotations
@@ -13,9 +17,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.operators.ordering import with_position
+
 PREFIX_BITS = 16
 
 
@@ -34,23 +41,30 @@ def smallest_by_hash(df: DataFrame, n: int, seed: int, cols: Sequence[str] | Non
     cols = list(cols or df.columns)
     if n <= 0:
         return df.limit(0)
-    hashed = _hashed(df, cols, seed)
-    counts = sorted((r["_bucket"], r["n"]) for r in
-                    hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
-    taken, boundary, remainder = 0, None, 0
-    for bucket, size in counts:
-        if taken + size >= n:
-            boundary, remainder = bucket, n - taken
-            break
-        taken += size
+    hashed = _hashed(df, cols, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    boundary, remainder = _cut(hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")), "_bucket", n)
     if boundary is None:
         return df
-    whole = hashed.where(F.col("_bucket") < boundary)
-    order = Window.partitionBy("_bucket").orderBy("_h", *cols)
-    edge = (hashed.where(F.col("_bucket") == boundary)
-            .withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") <= remainder).drop("_rank"))
-    return whole.unionByName(edge).drop("_h", "_bucket")
+    edge = hashed.where(F.col("_bucket") == boundary)
+    last, take = _cut(edge.groupBy("_h").agg(F.count(F.lit(1)).alias("n")), "_h", remainder)
+    below = hashed.where((F.col("_bucket") < boundary)
+                         | ((F.col("_bucket") == boundary) & (F.col("_h") < last)))
+    copies = with_position(edge.where(F.col("_h") == last), [], "_pos", 1) \
+        .where(F.col("_pos") <= take).drop("_pos")
+    return below.unionByName(copies).drop("_h", "_bucket")
+
+
+def _cut(counts: DataFrame, key: str, n: int):
+    """The key value at which the running count of ``counts`` (ascending) reaches ``n``.
+
+    Returns (value, rows to take from it), or (None, 0) when all rows fit.
+    """
+    taken = 0
+    for row in sorted(counts.collect(), key=lambda r: r[key]):
+        if taken + row["n"] >= n:
+            return row[key], n - taken
+        taken += row["n"]
+    return None, 0
 
 
 def undersample(df: DataFrame, label: str, majority: int = 0, seed: int = 42,

@@ -228,3 +228,16 @@ def test_features_csv_and_dated_outputs_round_trip(spark, tiny, tmp_path):
     assert path.endswith("datos2023-09-03.csv")
     back = read_features_csv(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, extract.collect()))
+
+
+def test_hash_sample_splits_a_dominant_group_of_copies(spark):
+    # One group of identical rows holds most of the table; the sample stays exact.
+    rows = [(7, "hot")] * 300 + [(i, "x") for i in range(100)]
+    df = spark.createDataFrame(rows, "k long, v string").repartition(5)
+    for n in (1, 150, 320, 399):
+        got = smallest_by_hash(df, n, 3).collect()
+        assert len(got) == n
+        assert sum(r.v == "hot" for r in got) <= 300
+    a = sorted(map(tuple, smallest_by_hash(df, 150, 3).collect()))
+    b = sorted(map(tuple, smallest_by_hash(df.repartition(2), 150, 3).collect()))
+    assert a == b
