@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +13,12 @@ from churnlens import config
 def sized_lookup(lookup: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The lookup is persisted before it is counted, so the check does not compute
-    it twice. A larger lookup is returned unmarked and joins by shuffle; AQE can
-    still split skewed partitions of that join.
+    The lookup is checkpointed to the shared folder before it is counted, so the
+    check does not compute it twice and no executor memory stays pinned. A larger
+    lookup is returned unmarked and joins by shuffle; AQE can still split skewed
+    partitions of that join.
     """
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    lookup = lookup.checkpoint(eager=True)
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(lookup)
     return lookup

@@ -1,15 +1,19 @@
-"""Keyed parquet tables maintained by merges, without a table format.
-
-A keyed table is a parquet folder partitioned by ``_bucket``, a hash of the
-key. A merge touches only the buckets of its incoming keys: it reads those
-buckets, combines them with the incoming rows, cuts the lineage with a reliable
-checkpoint (so the job no longer reads the files it replaces) and rewrites just
-those buckets with dynamic partition overwrite. Re-running a merge with the
-same rows rewrites the same buckets with the same rows, so merges are idempotent.
+"""Keyed parquet tables maintained by merges, without a table format and without deletes.
+
+A keyed table is a parquet folder partitioned by ``_bucket`` (a hash of the
+key) and ``_version``. A merge touches only the buckets of its incoming keys:
+it reads their newest versions, combines them with the incoming rows, cuts the
+lineage with a reliable checkpoint and appends the result as a new version of
+just those buckets. Readers keep the newest version of each bucket, so nothing
+is ever overwritten or deleted, and a job that dies mid-write leaves only
+uncommitted temporary files that readers ignore. Re-running a merge with the
+same rows appends the same rows again as a newer version, so merges are
+idempotent.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +25,7 @@ from churnlens.operators.dedup import keep_earliest
 # gigabyte: a merge rewrites whole buckets, so finer buckets mean less rewriting.
 BUCKETS = 64
 BUCKET = "_bucket"
+VERSION = "_version"
 
 
 def bucket_of(keys: Sequence[str], buckets: int = BUCKETS):
@@ -33,11 +38,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _latest(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest version of every bucket, with the bucket column."""
+    table = spark.read.parquet(path)
+    newest = table.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    # One row per bucket: a proven bound, and it lets the scan prune old versions.
+    return table.join(F.broadcast(newest), [BUCKET, VERSION], "left_semi").drop(VERSION)
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's rows (without the bucket column), or None when it does not exist yet."""
+    """The table's rows (without bucket and version), or None when it does not exist yet."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).drop(BUCKET)
+    return _latest(spark, path).drop(BUCKET)
 
 
 def merge_keyed(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[str],
@@ -46,26 +59,24 @@ def merge_keyed(spark: SparkSession, incoming: DataFrame, path: str, keys: Seque
     """Merge ``incoming`` into the keyed table at ``path``.
 
     ``combine(stored, incoming)`` gets the stored rows of the touched buckets and
-    the incoming rows, with the same columns, and returns the rows to keep.
+    the incoming rows, with the same columns, and returns the rows to keep; it
+    must keep the incoming keys, so that each touched bucket gets a version.
     Buckets hash ``bucket_keys`` (default: the keys); bucketing by a prefix of
     the key keeps all rows of that prefix in one bucket.
     """
     keys = list(bucket_keys or keys)
     incoming = incoming.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
+    columns = [c for c in incoming.columns if c != BUCKET]
     if path_exists(spark, path):
         touched = incoming.select(BUCKET).distinct()
-        stored = (spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
-                  .select(*[c for c in incoming.columns if c != BUCKET]))
+        stored = _latest(spark, path).join(F.broadcast(touched), BUCKET, "left_semi").select(*columns)
     else:
-        stored = incoming.drop(BUCKET).limit(0)
-    merged = combine(stored, incoming.drop(BUCKET))
+        stored = incoming.select(*columns).limit(0)
+    merged = combine(stored, incoming.select(*columns))
     merged = merged.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Both merge rules keep the incoming rows, so every touched bucket gets a new version.
+    merged.withColumn(VERSION, F.lit(time.time_ns())) \
+        .write.mode("append").partitionBy(BUCKET, VERSION).parquet(path)
 
 
 def keep_earliest_rows(keys: Sequence[str], order: str, tiebreak: Sequence[str]):

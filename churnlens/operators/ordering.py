@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +16,14 @@ def with_position(df: DataFrame, order: Sequence[str], out: str = "orden", start
     (one row per partition), and a row's position is its partition's offset plus
     its index inside the partition. With an empty ``order`` the rows keep their
     current partitions and get dense positions in no particular order, which
-    suits interchangeable rows such as exact copies.
+    suits interchangeable rows such as exact copies. The checkpoint fixes the
+    ids, so a lost executor cannot renumber rows between the two passes.
     """
     ordered = (df.orderBy(*order) if order else df)
     ordered = (ordered
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id())
-               .persist(StorageLevel.MEMORY_AND_DISK))
+               .checkpoint(eager=True))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(

@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +40,8 @@ def smallest_by_hash(df: DataFrame, n: int, seed: int, cols: Sequence[str] | Non
     cols = list(cols or df.columns)
     if n <= 0:
         return df.limit(0)
-    hashed = _hashed(df, cols, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    # The hash is deterministic, so each pass may recompute it from the source.
+    hashed = _hashed(df, cols, seed)
     boundary, remainder = _cut(hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")), "_bucket", n)
     if boundary is None:
         return df

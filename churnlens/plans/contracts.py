@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +59,12 @@ def earliest_rows(programas: DataFrame, columns: Sequence[str] = ()) -> DataFram
 
 
 def shared_earliest(programas: DataFrame) -> DataFrame:
-    """De-duplicated rows with every column the feature steps read, persisted for reuse."""
-    return earliest_rows(programas, SHARED_SOURCE).persist(StorageLevel.MEMORY_AND_DISK)
+    """De-duplicated rows with every column the feature steps read, checkpointed for reuse.
+
+    Several steps read these rows; the checkpoint computes the de-duplication
+    once and writes it to the shared folder, which also cuts the lineage.
+    """
+    return earliest_rows(programas, SHARED_SOURCE).checkpoint(eager=True)
 
 
 def as_of_time(programas: DataFrame) -> DataFrame:
@@ -231,7 +234,7 @@ def export_quality_report(spark: SparkSession, source_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Audit of the contract cleaning: rows each rule removes. Written, then read back."""
     out = output_dir or fresh_dir(spark, "export_quality_report")
-    quality_counts(read_programas(spark, source_dir)).coalesce(1).write.mode("overwrite").parquet(out)
+    quality_counts(read_programas(spark, source_dir)).coalesce(1).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

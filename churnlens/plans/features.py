@@ -75,20 +75,20 @@ def churn_risk_run(spark: SparkSession, source_dir: str, output_dir: str | None
     """
     out = output_dir or fresh_dir(spark, "churn_risk_run")
     run_date = run_date or dt.date.today()
-    build_churn_features(spark, source_dir).write.mode("overwrite").parquet(f"{out}/features")
+    build_churn_features(spark, source_dir).write.mode("errorifexists").parquet(f"{out}/features")
     features = spark.read.parquet(f"{out}/features")
     labelled = features.where(F.col("etiqueta").isNotNull())
     balanced = undersample(labelled, "etiqueta", 0, config.UNDERSAMPLE_SEED, FEATURE_COLUMNS)
     split = split_by_key(balanced, "codigoPrograma", config.TEST_SHARE, config.SPLIT_SEED)
-    split.write.mode("overwrite").parquet(f"{out}/split")
+    split.write.mode("errorifexists").parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     model = fit_churn_model(labelled, split.where(F.col("parte") == "train"), trees)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     tested = score(model, split.where(F.col("parte") == "test"))
     metrics = classification_metrics(tested, "etiqueta", "prediccion")
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
     class_distribution(tested, "prediccion", {0: config.LABEL_ACTIVE, 1: config.LABEL_INACTIVE}) \
-        .write.mode("overwrite").parquet(f"{out}/class_distribution")
+        .write.mode("errorifexists").parquet(f"{out}/class_distribution")
     active = labelled.where(F.col("etiqueta") == 0)
     flagged = score(model, active).where(F.col("prediccion") == 1) \
         .drop("features", "rawPrediction", "probability", "prediction",

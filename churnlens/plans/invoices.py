@@ -131,7 +131,7 @@ def invalid_json_quarantine(spark: SparkSession, source_dir: str,
                             output_dir: str | None = None) -> DataFrame:
     """Quarantine table of rows with invalid JSON arrays. Written, then read back."""
     out = output_dir or fresh_dir(spark, "invalid_json_quarantine")
-    quarantine_rows(read_programas(spark, source_dir)).write.mode("overwrite").parquet(out)
+    quarantine_rows(read_programas(spark, source_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

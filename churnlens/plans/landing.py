@@ -27,15 +27,15 @@ def land_contract_export(spark: SparkSession, source_dir: str, output_dir: str |
     """Typed landed export plus a quarantine of overflowed rows; returns the landed rows."""
     out = output_dir or fresh_dir(spark, "land_contract_export")
     landed, quarantined = split_overflow(read_programas(spark, source_dir))
-    landed.write.mode("overwrite").parquet(f"{out}/programas")
-    quarantined.write.mode("overwrite").parquet(f"{out}/programas_desbordados")
+    landed.write.mode("errorifexists").parquet(f"{out}/programas")
+    quarantined.write.mode("errorifexists").parquet(f"{out}/programas_desbordados")
     return spark.read.schema(landed.schema).parquet(f"{out}/programas").select(*LANDED_COLUMNS)
 
 
 def land_member_workbook(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed landed member rows; returns them as written."""
     out = output_dir or fresh_dir(spark, "land_member_workbook")
-    read_inscritos(spark, source_dir).write.mode("overwrite").parquet(f"{out}/inscritos")
+    read_inscritos(spark, source_dir).write.mode("errorifexists").parquet(f"{out}/inscritos")
     return spark.read.schema(schemas.INSCRITOS).parquet(f"{out}/inscritos")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import config
+from churnlens.operators.keyed_tables import path_exists
 from churnlens.operators.metrics import classification_metrics, flagged_codes
 from churnlens.operators.ordering import with_position
 from churnlens.plans.extract import (
@@ -92,35 +94,50 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
         .withColumn("probabilidad", vector_to_array("probability")[1])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def default_model_path(spark: SparkSession, source_dir: str) -> str:
-    """Where the model trained on ``source_dir`` is kept in the shared work folder."""
+def default_model_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the models trained on ``source_dir``, one timestamped version per training."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/churnlens/models/{digest}"
 
 
+def _newest_saved(spark: SparkSession, root: str) -> str | None:
+    """The newest completely saved model version under ``root``, if any."""
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hroot):
+        return None
+    versions = sorted((s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory()),
+                      key=lambda n: int(n) if n.isdigit() else -1)
+    for name in reversed(versions):
+        if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/metadata/_SUCCESS")):
+            return f"{root}/{name}"
+    return None
+
+
 def train_and_save(spark: SparkSession, source_dir: str, model_path: str | None = None,
                    trees: int = config.GBT_TREES) -> tuple[PipelineModel, DataFrame, str]:
-    """Train on the training part of the balanced split; save; return model, test rows, path."""
+    """Train on the training part of the balanced split; save; return model, test rows, path.
+
+    Without ``model_path`` the model is saved as a new version under
+    :func:`default_model_root`; an existing model is never overwritten.
+    """
     extract = read_datos_modelo(spark, source_dir)
-    split = split_rows(balanced_rows(extract)).persist(StorageLevel.MEMORY_AND_DISK)
+    split = split_rows(balanced_rows(extract)).checkpoint(eager=True)
     model = fit_churn_model(labelled(extract), split.where(F.col("parte") == "train"), trees)
-    path = model_path or default_model_path(spark, source_dir)
-    model.write().overwrite().save(path)
+    path = model_path or f"{default_model_root(spark, source_dir)}/{time.time_ns()}"
+    model.write().save(path)
     return model, split.where(F.col("parte") == "test"), path
 
 
 def saved_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> PipelineModel:
-    """The saved model for ``source_dir``; trained and saved once when none exists yet."""
-    path = model_path or default_model_path(spark, source_dir)
-    if not _path_exists(spark, path):
-        train_and_save(spark, source_dir, path)
+    """The model at ``model_path``, or the newest one saved for ``source_dir``.
+
+    When none exists yet, one is trained and saved once.
+    """
+    path = model_path or _newest_saved(spark, default_model_root(spark, source_dir))
+    if path is None or not path_exists(spark, path):
+        _, _, path = train_and_save(spark, source_dir, model_path)
     return PipelineModel.load(path)
 
 
@@ -140,7 +157,7 @@ def write_risk_report(lines: DataFrame, out_dir: str, run_date: dt.date | None =
     it is written by a single task to keep its lines in order.
     """
     path = dated_path(out_dir, "desertores", "txt", run_date)
-    lines.orderBy("orden").select("texto").coalesce(1).write.mode("overwrite").text(path)
+    lines.orderBy("orden").select("texto").coalesce(1).write.mode("errorifexists").text(path)
     return path
 
 
@@ -169,12 +186,12 @@ def score_prepared_features(spark: SparkSession, source_dir: str, output_dir: st
     out = output_dir or fresh_dir(spark, "score_prepared_features")
     model, test, _ = train_and_save(spark, source_dir, f"{out}/model")
     metrics = classification_metrics(score(model, test), "etiqueta", "prediccion")
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
     metrics = spark.read.parquet(f"{out}/metrics")
     extract = labelled(read_datos_modelo(spark, source_dir))
     flagged = flagged_codes(score(model, extract.where(F.col("etiqueta") == 0)),
                             "codigoPrograma", "etiqueta", "prediccion")
-    flagged.write.mode("overwrite").parquet(f"{out}/flagged")
+    flagged.write.mode("errorifexists").parquet(f"{out}/flagged")
     flagged = spark.read.parquet(f"{out}/flagged")
     write_risk_report(risk_report_rows(flagged, metrics), out, run_date)
     return flagged

@@ -28,5 +28,5 @@ def write_dated_csv(df: DataFrame, out_dir: str, run_date: dt.date | None = None
                     stem: str = "desertores") -> str:
     """Write ``df`` with a header under ``out_dir/<stem><date>.csv``; returns that folder."""
     path = dated_path(out_dir, stem, "csv", run_date)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
     return path
