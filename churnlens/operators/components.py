@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.operators.joins import materialize
+
 
 def connected_components(rows: DataFrame, row_keys: Sequence[str], label: str,
                          attributes: Sequence[str], max_rounds: int = 100) -> DataFrame:
@@ -29,27 +31,25 @@ def connected_components(rows: DataFrame, row_keys: Sequence[str], label: str,
     """
     keys = list(row_keys)
     # A surrogate row id, fixed by the checkpoint, so joins never compare null keys.
-    base = rows.select(*keys, label, *attributes) \
-        .withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    base = materialize(rows.select(*keys, label, *attributes)
+                       .withColumn("_rid", F.monotonically_increasing_id()))
     edges = None
     for a in attributes:
         e = base.where(F.col(a).isNotNull()).select(
             "_rid", F.concat(F.lit(f"{a}\u0000"), F.col(a).cast("string")).alias("_attr"))
         edges = e if edges is None else edges.unionByName(e)
-    edges = edges.distinct().checkpoint(eager=True)
+    edges = materialize(edges.distinct())
     labels = base.select("_rid", F.struct(F.col(label).alias("label"), F.col("_rid").alias("rid"))
-                         .alias("componente")).checkpoint(eager=True)
+                         .alias("componente"))
     for _ in range(max_rounds):
         per_attr = (edges.join(labels, "_rid").groupBy("_attr")
                     .agg(F.min("componente").alias("_attr_label")))
         offered = (edges.join(per_attr, "_attr").groupBy("_rid")
                    .agg(F.min("_attr_label").alias("_offer")))
-        updated = (labels.join(offered, "_rid", "left")
-                   .select("_rid", F.least("componente", F.coalesce("_offer", "componente"))
-                           .alias("componente"),
-                           F.coalesce(F.col("_offer") < F.col("componente"), F.lit(False))
-                           .alias("_changed"))
-                   .checkpoint(eager=True))
+        updated = materialize(
+            labels.join(offered, "_rid", "left")
+            .select("_rid", F.least("componente", F.coalesce("_offer", "componente")).alias("componente"),
+                    F.coalesce(F.col("_offer") < F.col("componente"), F.lit(False)).alias("_changed")))
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

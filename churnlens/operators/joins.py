@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +12,35 @@ from churnlens import config
 
 
 def sized_lookup(lookup: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
+    """``lookup`` as a broadcast relation when it has at most ``max_rows`` rows.
 
-    The lookup is checkpointed to the shared folder before it is counted, so the
-    check does not compute it twice and no executor memory stays pinned. A larger
-    lookup is returned unmarked and joins by shuffle; AQE can still split skewed
-    partitions of that join.
+    The lookup is computed once into a temporary cache and counted. When small,
+    its rows become a local relation that is broadcast (the path a broadcast join
+    takes anyway) and the cache is released at once, so nothing stays pinned and
+    no later query can read stale cached rows. A larger lookup is returned as is
+    and joins by shuffle; AQE can still split skewed partitions of that join.
     """
-    lookup = lookup.checkpoint(eager=True)
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
+    cached = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if cached.limit(max_rows + 1).count() > max_rows:
+            return lookup
+        rows = cached.collect()
+    finally:
+        cached.unpersist()
+    return F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the checkpoint folder; the lineage ends there.
+
+    The rows are cached only while the checkpoint is written, so the input is
+    computed once and no executor memory stays pinned afterwards.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str = "left",

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.dedup import keep_earliest
+from churnlens.operators.joins import materialize
 
 # Hash buckets of a keyed table. Size them so that a bucket holds around a
 # gigabyte: a merge rewrites whole buckets, so finer buckets mean less rewriting.
@@ -65,7 +66,7 @@ def merge_keyed(spark: SparkSession, incoming: DataFrame, path: str, keys: Seque
     the key keeps all rows of that prefix in one bucket.
     """
     keys = list(bucket_keys or keys)
-    incoming = incoming.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
+    incoming = materialize(incoming.withColumn(BUCKET, bucket_of(keys, buckets)))
     columns = [c for c in incoming.columns if c != BUCKET]
     if path_exists(spark, path):
         touched = incoming.select(BUCKET).distinct()
@@ -73,7 +74,7 @@ def merge_keyed(spark: SparkSession, incoming: DataFrame, path: str, keys: Seque
     else:
         stored = incoming.select(*columns).limit(0)
     merged = combine(stored, incoming.select(*columns))
-    merged = merged.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
+    merged = materialize(merged.withColumn(BUCKET, bucket_of(keys, buckets)))
     # Both merge rules keep the incoming rows, so every touched bucket gets a new version.
     merged.withColumn(VERSION, F.lit(time.time_ns())) \
         .write.mode("append").partitionBy(BUCKET, VERSION).parquet(path)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.joins import materialize
+
 
 def with_position(df: DataFrame, order: Sequence[str], out: str = "orden", start: int = 1) -> DataFrame:
     """Add ``out``: the row's 0-based position in ascending ``order``, plus ``start``.
@@ -20,10 +22,8 @@ def with_position(df: DataFrame, order: Sequence[str], out: str = "orden", start
     ids, so a lost executor cannot renumber rows between the two passes.
     """
     ordered = (df.orderBy(*order) if order else df)
-    ordered = (ordered
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = materialize(ordered.withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(

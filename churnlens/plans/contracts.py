@@ -20,7 +20,7 @@ from churnlens.functions.labels import binary_label
 from churnlens.operators import cleaning
 from churnlens.operators.dedup import keep_earliest
 from churnlens.operators.imputation import impute_group_mean, repair_group_mean
-from churnlens.operators.joins import with_scalars
+from churnlens.operators.joins import materialize, with_scalars
 from churnlens.session import fresh_dir
 from churnlens.sources.tables import read_programas
 
@@ -64,7 +64,7 @@ def shared_earliest(programas: DataFrame) -> DataFrame:
     Several steps read these rows; the checkpoint computes the de-duplication
     once and writes it to the shared folder, which also cuts the lineage.
     """
-    return earliest_rows(programas, SHARED_SOURCE).checkpoint(eager=True)
+    return materialize(earliest_rows(programas, SHARED_SOURCE))
 
 
 def as_of_time(programas: DataFrame) -> DataFrame:

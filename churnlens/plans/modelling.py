@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import config
+from churnlens.operators.joins import materialize
 from churnlens.operators.keyed_tables import path_exists
 from churnlens.operators.metrics import classification_metrics, flagged_codes
 from churnlens.operators.ordering import with_position
@@ -123,7 +124,7 @@ def train_and_save(spark: SparkSession, source_dir: str, model_path: str | None
     :func:`default_model_root`; an existing model is never overwritten.
     """
     extract = read_datos_modelo(spark, source_dir)
-    split = split_rows(balanced_rows(extract)).checkpoint(eager=True)
+    split = materialize(split_rows(balanced_rows(extract)))
     model = fit_churn_model(labelled(extract), split.where(F.col("parte") == "train"), trees)
     path = model_path or f"{default_model_root(spark, source_dir)}/{time.time_ns()}"
     model.write().save(path)
