@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens import config
+from churnlens.session import checkpoint_root
 
 
 def sized_lookup(lookup: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
@@ -36,6 +37,7 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows are cached only while the checkpoint is written, so the input is
     computed once and no executor memory stays pinned afterwards.
     """
+    checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint(eager=True)
