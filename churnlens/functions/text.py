@@ -1,6 +1,6 @@
 """Normalisation of Spanish free text (professions, kinships, plans, notes).
 
-The cleaning keeps the token rules of the original workload, in this order:
+The cleaning applies these token rules, in this order:
 lower-case; delete every character that is not a Unicode letter, digit,
 underscore or white space; delete newlines, which glues the words around them;
 split on single spaces; strip ``_`` at token edges; drop tokens with a digit,

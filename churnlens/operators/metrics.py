@@ -1,7 +1,7 @@
 """Classification metrics from a label and a hard prediction, as one aggregate.
 
 Every figure comes from the four confusion counts, computed in a single pass;
-nothing is collected. Undefined ratios score 0 in F1, as the original reports do.
+nothing is collected. A class with no predicted or actual rows scores 0 in F1.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """The per-contract feature table and the full churn run.
 
-Order matters and follows the original workload: segment means are computed
+Order is part of the result: segment means are computed
 before the invoice join removes rows; outcome rarity sees only contracts that
 have invoices; member rarity sees the whole member table; rare feature values
 are folded after the holder fan-out and the outlier filters.
