@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import exact_dedup, piece_codec, token_counts
+from churnlens.llm import decontamination, exact_dedup, ngram_join, piece_codec, token_counts, toxicity
 
 # Context length that documents are checked against.
 TOKEN_LIMIT = 1024
@@ -39,7 +39,31 @@ def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame
 
 def piece_encoding_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its token count and digests of its piece ids and of the text decoded from them."""
-    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    coded = piece_codec.decode(piece_codec.encode(read(spark, source_dir, "documents"), model), model)
+    codec = piece_codec.load_codec(spark, tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    coded = piece_codec.decode(piece_codec.encode(read(spark, source_dir, "documents"), codec), codec)
     return coded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark text, word for word or with replaced words."""
+    return decontamination.contaminated_documents(read(spark, source_dir, "documents"),
+                                                  read(spark, source_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str, documents: DataFrame | None = None) -> DataFrame:
+    """Probabilities of low quality and of toxicity per document, by a chain trained on the labels.
+
+    ``documents``, if given, are scored instead of the folder's own table.
+    """
+    texts = read(spark, source_dir, "documents")
+    labels = read(spark, source_dir, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic"))
+    categories = ["low_quality", "toxic"]
+    chain = toxicity.train_chain(texts, labels, categories)
+    return toxicity.score(texts if documents is None else documents, chain, categories)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its class of near copies and the number of documents it is similar to."""
+    return ngram_join.similar_documents(read(spark, source_dir, "documents"))

@@ -18,14 +18,15 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Units and token pairs that a task remembers, and the longest unit it remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 REMEMBERED_CHARS = 64
 
 
@@ -42,8 +43,8 @@ def load_pieces(path: str) -> dict:
     }
 
 
-class PieceEncoder(dict):
-    """Packed ids (little-endian unsigned 32-bit) of each unit seen lately."""
+class PieceCodec(dict):
+    """Encoder and decoder; as a dict, packed ids (little-endian unsigned 32-bit) of each unit seen lately."""
 
     def __init__(self, table: dict):
         super().__init__()
@@ -57,6 +58,11 @@ class PieceEncoder(dict):
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.parts = [p.replace(SPACE, " ").encode() for p in table["pieces"]]
+        for b, i in enumerate(self.byte_ids):
+            self.parts[i] = bytes([b])
+        for i in table["control"]:
+            self.parts[i] = b""
 
     def merged(self, text: str) -> list[str]:
         """Plain merging, best score first, then leftmost; for the short texts of pair tests."""
@@ -118,46 +124,41 @@ class PieceEncoder(dict):
         marked = SPACE + text.replace(" ", SPACE) if text else ""
         return self.begin + b"".join(map(self.__getitem__, UNITS.findall(marked))) + self.end
 
-
-class PieceDecoder:
-    """Text of packed ids."""
-
-    def __init__(self, table: dict):
-        self.parts = [p.replace(SPACE, " ").encode() for p in table["pieces"]]
-        for b, i in enumerate(table["bytes"]):
-            self.parts[i] = bytes([b])
-        for i in table["control"]:
-            self.parts[i] = b""
-
     def decode(self, packed: bytes) -> str:
         text = b"".join(map(self.parts.__getitem__, memoryview(packed).cast("I"))).decode(errors="replace")
         return text.removeprefix(" ")
 
 
-def encode(documents: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+def load_codec(spark: SparkSession, model_path: str) -> Broadcast:
+    """The codec of a model file, which the driver alone reads; its size is bounded by the vocabulary.
+
+    Workers keep it, with the units it remembers, from task to task as long as all their tasks use it.
+    So encoding and decoding share one.
+    """
+    return spark.sparkContext.broadcast(PieceCodec(load_pieces(model_path)))
+
+
+def encode(documents: DataFrame, codec: Broadcast, text: str = "text") -> DataFrame:
     """``doc_id`` and ``ids``: each whole text's ids with begin and end, packed as little-endian uint32.
 
     Ids equal the model library's own. A null text counts as empty: begin and end only. One row comes
-    out for each row that goes in. The driver alone reads ``model_path``; the vocabulary is broadcast.
+    out for each row that goes in.
     """
-    # Workers keep the encoder, and the units it remembers, from task to task.
-    encoder = documents.sparkSession.sparkContext.broadcast(PieceEncoder(load_pieces(model_path)))
 
     @F.pandas_udf("binary")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield batch.map(encoder.value.encode)
+            yield batch.map(codec.value.encode)
 
     return documents.select("doc_id", ids(F.coalesce(F.col(text), F.lit(""))).alias("ids"))
 
 
-def decode(encoded: DataFrame, model_path: str) -> DataFrame:
+def decode(encoded: DataFrame, codec: Broadcast) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its column ``ids``; null ids give an empty text."""
-    decoder = encoded.sparkSession.sparkContext.broadcast(PieceDecoder(load_pieces(model_path)))
 
     @F.pandas_udf("string")
     def decoded(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in packed:
-            yield batch.map(decoder.value.decode)
+            yield batch.map(codec.value.decode)
 
     return encoded.withColumn("decoded", decoded(F.coalesce("ids", F.lit(b""))))
