@@ -1,11 +1,9 @@
-"""Connected components of rows linked through shared attribute values.
-
-Rows and attribute values form a bipartite graph. Each round takes, for every
-attribute value, the smallest label of its rows, then gives every row the
-smallest label among its values; rounds repeat until no label changes. Each
-round is two aggregates and two joins; a value shared by a very large share of
-the rows is combined map-side, and its skewed join partition is split by AQE.
-Labels are checkpointed every round, which bounds the lineage.
+"""Connected components of nodes and edges, and of rows that share attribute values.
+
+Each round gives every node the smallest label among itself and its neighbours, and then replaces each
+label by that label's own label. The second step doubles the distance a label travels, so a chain of n
+nodes needs about log2(n) rounds. Rounds go on until no label changes. Each ends in a checkpoint, which
+bounds the lineage; minima are combined before the shuffle, so a node with very many edges is no burden.
 """
 
 from __future__ import annotations
@@ -18,8 +16,25 @@ from pyspark.sql import functions as F
 from churnlens.operators.joins import materialize
 
 
-def connected_components(rows: DataFrame, row_keys: Sequence[str], label: str,
-                         attributes: Sequence[str], max_rounds: int = 100) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its component's smallest node, for all ends of ``edges`` (``a``, ``b``)."""
+    both = materialize(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                       .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
+    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_near"))
+                         .select("node", F.least("node", "_near").alias("component")))
+    while True:
+        near = (both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("_near")))
+        hooked = labels.join(near, F.col("node") == F.col("a")).select(
+            "node", F.col("component").alias("_old"), F.least("component", "_near").alias("_new"))
+        own = hooked.select(F.col("node").alias("_label"), F.col("_new").alias("_label_of"))
+        jumped = materialize(hooked.join(own, F.col("_new") == F.col("_label")).select(
+            "node", F.col("_label_of").alias("component"), (F.col("_label_of") != F.col("_old")).alias("_changed")))
+        labels = jumped.drop("_changed")
+        if jumped.where("_changed").isEmpty():
+            return labels
+
+
+def connected_components(rows: DataFrame, row_keys: Sequence[str], label: str, attributes: Sequence[str]) -> DataFrame:
     """Per row (``row_keys``), ``componente``: the component's smallest (``label``, row id).
 
     ``componente`` is a struct (``label``, ``rid``) ordered by ``label`` first,
@@ -33,25 +48,14 @@ def connected_components(rows: DataFrame, row_keys: Sequence[str], label: str,
     # A surrogate row id, fixed by the checkpoint, so joins never compare null keys.
     base = materialize(rows.select(*keys, label, *attributes)
                        .withColumn("_rid", F.monotonically_increasing_id()))
-    edges = None
+    node = F.struct(F.col(label).alias("label"), F.col("_rid").alias("rid"))
+    links = None
     for a in attributes:
-        e = base.where(F.col(a).isNotNull()).select(
-            "_rid", F.concat(F.lit(f"{a}\u0000"), F.col(a).cast("string")).alias("_attr"))
-        edges = e if edges is None else edges.unionByName(e)
-    edges = materialize(edges.distinct())
-    labels = base.select("_rid", F.struct(F.col(label).alias("label"), F.col("_rid").alias("rid"))
-                         .alias("componente"))
-    for _ in range(max_rounds):
-        per_attr = (edges.join(labels, "_rid").groupBy("_attr")
-                    .agg(F.min("componente").alias("_attr_label")))
-        offered = (edges.join(per_attr, "_attr").groupBy("_rid")
-                   .agg(F.min("_attr_label").alias("_offer")))
-        updated = materialize(
-            labels.join(offered, "_rid", "left")
-            .select("_rid", F.least("componente", F.coalesce("_offer", "componente")).alias("componente"),
-                    F.coalesce(F.col("_offer") < F.col("componente"), F.lit(False)).alias("_changed")))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return base.select("_rid", *keys).join(labels, "_rid").drop("_rid")
+        # All rows with a value are linked to the smallest of them.
+        values = base.where(F.col(a).isNotNull()).select(F.col(a).alias("_value"), node.alias("a"))
+        least = values.groupBy("_value").agg(F.min("a").alias("b"))
+        e = values.join(least, "_value").select("a", "b")
+        links = e if links is None else links.unionByName(e)
+    found = component_labels(links)
+    return (base.withColumn("_node", node).join(found, F.col("_node") == F.col("node"), "left")
+            .select(*keys, F.coalesce("component", "_node").alias("componente")))
