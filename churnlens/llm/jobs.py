@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontamination, exact_dedup, ngram_join, piece_codec, token_counts, toxicity
+from churnlens.llm import (
+    chat_format, decontamination, exact_dedup, ngram_join, piece_codec, secret_scan, substring_dedup, token_counts,
+    toxicity, url_filter,
+)
 
 # Context length that documents are checked against.
 TOKEN_LIMIT = 1024
@@ -51,19 +55,56 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
                                                   read(spark, source_dir, "benchmark"))
 
 
-def toxicity_scores(spark: SparkSession, source_dir: str, documents: DataFrame | None = None) -> DataFrame:
-    """Probabilities of low quality and of toxicity per document, by a chain trained on the labels.
+TOXICITY_CHAIN = ("low_quality", "toxic")
 
-    ``documents``, if given, are scored instead of the folder's own table.
-    """
+
+def train_toxicity_chain(documents: DataFrame, labels: DataFrame) -> list[PipelineModel]:
+    """The production chain: quality first, then toxicity."""
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    return toxicity.train_chain(documents, labels, TOXICITY_CHAIN)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probabilities of low quality and of toxicity per document, by a chain trained on the labels."""
     texts = read(spark, source_dir, "documents")
-    labels = read(spark, source_dir, "labels").select(
-        "doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic"))
-    categories = ["low_quality", "toxic"]
-    chain = toxicity.train_chain(texts, labels, categories)
-    return toxicity.score(texts if documents is None else documents, chain, categories)
+    return toxicity.score(texts, train_toxicity_chain(texts, read(spark, source_dir, "labels")), TOXICITY_CHAIN)
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its class of near copies and the number of documents it is similar to."""
     return ngram_join.similar_documents(read(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages that repeat an earlier one, with their offsets, for removal."""
+    return substring_dedup.repeated_passages(read(spark, source_dir, "documents"))
+
+
+# What the crawl keeps and skips by domain and path; the longest fitting rule decides.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or else by the model."""
+    pages = read(spark, source_dir, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.train(url_filter.labelled_urls(pages)))
+
+
+def secrets_per_document(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places of secrets in each document: counts by known shape, their digest, and all spans as text."""
+    found = secret_scan.find_secrets(read(spark, source_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+                        F.sha2(secret_scan.span_text("base"), 256).alias("base_sha256"),
+                        secret_scan.span_text("spans").alias("spans"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, figures and digests read back from its formatted transcript and loss mask."""
+    parsed = chat_format.read_back(chat_format.format_conversations(chat_format.reply_chains(turns)))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = F.array_join("learned", "")
+    return parsed.select(F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+                         F.sha2(lines, 256).alias("turns_sha256"), F.length(loss).cast("long").alias("loss_chars"),
+                         F.sha2(loss, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))

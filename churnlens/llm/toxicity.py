@@ -31,8 +31,8 @@ PARTITIONS = 8
 # Words of the vocabulary stand in this many training texts at least; the most common ones are kept.
 MIN_TEXTS = 3
 VOCABULARY = 1 << 16
-PENALTY = 0.001
-THRESHOLD = 0.5
+PENALTY = 0.0004
+THRESHOLD = 0.35
 
 
 def with_words(documents: DataFrame) -> DataFrame:
@@ -79,13 +79,25 @@ def train_chain(documents: DataFrame, labels: DataFrame, categories: Sequence[st
     return chain
 
 
+def _scored(documents: DataFrame, chain: Sequence[PipelineModel], categories: Sequence[str], threshold: float) -> DataFrame:
+    """``_row``, the whole row that went in, ``p_<category>`` for each category, and ``rejected``."""
+    scored = with_words(documents.select(F.struct("*").alias("_row"), "text"))
+    for category, model in zip(categories, chain, strict=True):
+        scored = _predict(model, scored, category)
+    return scored.drop("_terms").withColumn("rejected", F.col(f"p_{categories[-1]}") > threshold)
+
+
 def score(documents: DataFrame, chain: Sequence[PipelineModel], categories: Sequence[str],
           threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``p_<category>`` for each category, and ``rejected`` (the last one is over ``threshold``).
 
     One row comes out for each row that goes in. A null text counts as empty.
     """
-    scored = with_words(documents.select("doc_id", "text"))
-    for category, model in zip(categories, chain, strict=True):
-        scored = _predict(model, scored, category)
-    return scored.drop("_terms").withColumn("rejected", F.col(f"p_{categories[-1]}") > threshold)
+    return _scored(documents.select("doc_id", "text"), chain, categories, threshold).select(
+        "_row.doc_id", *(f"p_{c}" for c in categories), "rejected")
+
+
+def clean_documents(documents: DataFrame, chain: Sequence[PipelineModel], categories: Sequence[str],
+                    threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``documents`` that ``score`` doesn't reject, as they are."""
+    return _scored(documents, chain, categories, threshold).where(~F.col("rejected")).select("_row.*")
