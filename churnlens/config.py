@@ -80,6 +80,8 @@ GBT_DEPTH = 7
 GBT_STEP = 0.1
 GBT_ROW_SAMPLE = 0.8
 GBT_FEATURE_SAMPLE = 0.9
+# Partitions of the training rows. The trees' row samples depend on it, so it is fixed.
+GBT_PARTITIONS = 4
 # Smallest number of training rows in a tree node. It stands in for the default
 # minimum child hessian weight (1.0) of second-order boosting under log-loss,
 # where each row weighs p(1 - p): 4 rows near p = 0.5, about 20 once
@@ -90,6 +92,3 @@ GBT_MIN_LEAF_ROWS = 20
 UNDERSAMPLE_SEED = 42
 SPLIT_SEED = 100
 TEST_SHARE = 0.30
-
-# Largest number of rows a derived lookup may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000

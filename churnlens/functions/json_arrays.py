@@ -14,30 +14,35 @@ from pyspark.sql import types as T
 # A JSON string literal, written with possessive quantifiers so that Java's regex
 # engine does not recurse per character on long texts.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# A flat JSON object: no nested braces outside string literals.
-OBJECT_PATTERN = r"\{(?:[^{}\"]++|" + _STRING + r")*+\}"
+# A JSON object: braces outside string literals are balanced, two levels deep.
+_INNER = r"\{(?:[^{}\"]++|" + _STRING + r")*+\}"
+OBJECT_PATTERN = r"\{(?:[^{}\"]++|" + _STRING + "|" + _INNER + r")*+\}"
 # The longest run of complete objects that opens the array.
 _PREFIX_PATTERN = r"^\s*\[\s*(" + OBJECT_PATTERN + r"(?:\s*,\s*" + OBJECT_PATTERN + r")*+)"
 
 
 def is_json_array(c: Column) -> Column:
-    """True when the text is a valid JSON array, null when the text is null."""
-    return F.when(c.isNotNull(), F.json_array_length(c).isNotNull())
+    """True when the whole text is a valid JSON array, null when the text is null."""
+    return F.when(c.isNotNull(), c.rlike(r"^\s*\[") & c.rlike(r"\]\s*$") & F.try_parse_json(c).isNotNull())
 
 
-def complete_objects_text(c: Column) -> Column:
-    """The leading complete objects of the array text, as a valid JSON array text."""
-    return F.concat(F.lit("["), F.regexp_extract(c, _PREFIX_PATTERN, 1), F.lit("]"))
+def _objects(c: Column) -> Column:
+    """Texts of the array's complete objects: all of a valid array, else those before the text breaks."""
+    readable = F.when(is_json_array(c), c).otherwise(F.regexp_extract(c, _PREFIX_PATTERN, 1))
+    return F.regexp_extract_all(readable, F.lit(OBJECT_PATTERN), F.lit(0))
 
 
 def parse_array(c: Column, schema: T.ArrayType) -> Column:
-    """Array of structs from the text: the whole array when valid, else its complete leading objects."""
-    whole = F.from_json(c, schema)
-    recovered = F.from_json(complete_objects_text(c), schema)
-    return F.when(c.isNull(), F.lit(None).cast(schema)).when(
-        F.json_array_length(c).isNotNull(), whole).otherwise(recovered)
+    """Array of structs from the text, one for each complete object; other elements are skipped.
+
+    Line breaks and tabs inside strings, which strict JSON forbids, are read as they are.
+    """
+    lenient = {"allowUnquotedControlChars": "true"}
+    whole = F.when(c.rlike(r"^\s*\["), F.from_json(c, schema, lenient))
+    recovered = F.from_json(F.concat(F.lit("["), F.array_join(_objects(c), ","), F.lit("]")), schema, lenient)
+    return F.when(c.isNotNull(), F.filter(F.coalesce(whole, recovered), lambda o: o.isNotNull()))
 
 
 def complete_object_count(c: Column) -> Column:
     """Number of complete top-level objects before the text breaks."""
-    return F.json_array_length(complete_objects_text(c))
+    return F.size(_objects(c))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
+# What reads as a number; casts alone also accept forms such as ``nan`` and ``12d``.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -21,7 +23,7 @@ def null_sentinels(c: Column, pattern: str) -> Column:
 
 def to_number(c: Column) -> Column:
     """Numeric value of text, null when it does not read as a number."""
-    return c.try_cast("double")
+    return F.when(c.cast("string").rlike(NUMBER), c.try_cast("double"))
 
 
 def iso_datetime(c: Column) -> Column:
@@ -76,11 +78,11 @@ def instalment_parts(c: Column) -> tuple[Column, Column]:
 
 def period_dates(c: Column) -> tuple[Column, Column]:
     """Start and end dates of a ``d/M/yyyy - d/M/yyyy`` billing period, each null if invalid."""
-    pattern = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}) - ([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})$"
-    ok = c.rlike(pattern)
-    start = F.when(ok, F.try_to_date(F.regexp_extract(c, pattern, 1), "d/M/yyyy"))
-    end = F.when(ok, F.try_to_date(F.regexp_extract(c, pattern, 2), "d/M/yyyy"))
-    return start, end
+    def side(i: int) -> Column:
+        text = F.get(F.split(c, " - ", -1), i)
+        return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, "d/M/yyyy"))
+
+    return side(0), side(1)
 
 
 def leading_date(c: Column) -> Column:

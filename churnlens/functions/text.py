@@ -12,15 +12,11 @@ acute vowels. Because stop words are removed before folding, ``más`` goes but
 from __future__ import annotations
 
 import functools
-import glob
-import os
-import zipfile
+from importlib import resources
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STOP_WORDS_RESOURCE = "org/apache/spark/ml/feature/stopwords/spanish.txt"
-
 # Acute vowels folded after stop-word removal, with their plain letters.
 ACCENTED = "áéíóú"
 PLAIN = "aeiou"
@@ -28,18 +24,9 @@ PLAIN = "aeiou"
 
 @functools.lru_cache(maxsize=1)
 def spanish_stop_words() -> tuple[str, ...]:
-    """The Snowball Spanish stop-word list that ships with Spark ML (313 words)."""
-    import pyspark
-
-    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
-    for jar in jars:
-        with zipfile.ZipFile(jar) as archive:
-            if _STOP_WORDS_RESOURCE in archive.namelist():
-                words = archive.read(_STOP_WORDS_RESOURCE).decode("utf-8").splitlines()
-                return tuple(w.strip() for w in words if w.strip())
-    from pyspark.ml.feature import StopWordsRemover
-
-    return tuple(StopWordsRemover.loadDefaultStopWords("spanish"))
+    """The Snowball Spanish stop words, the list that Spark ML also uses (313 words)."""
+    text = resources.files(__package__).joinpath("spanish_stop_words.txt").read_text(encoding="utf-8")
+    return tuple(w.strip() for w in text.splitlines() if w.strip())
 
 
 def clean_text(c: Column) -> Column:

@@ -2,18 +2,17 @@
 
 Groups are few and possibly very unequal in size (a household segment can hold
 a third of all contracts), so the means are computed by a partial aggregate and
-joined back through a size-checked broadcast rather than a window over the group.
+joined back rather than found by a window over the group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.joins import join_lookup
-
 
 def group_means(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
                 suffix: str = "") -> DataFrame:
@@ -29,11 +28,12 @@ def impute_group_mean(df: DataFrame, keys: Sequence[str], trigger: str,
     Rows with a known ``trigger`` pass unchanged. Rows with a null ``trigger`` and
     a null key are dropped, as no group mean applies to them.
     """
-    means = group_means(df, keys, cols)
-    known = df.where(F.col(trigger).isNotNull())
-    missing = df.where(F.col(trigger).isNull()).dropna(subset=list(keys)).drop(*cols)
-    filled = join_lookup(missing, means, list(keys), "inner").select(*df.columns)
-    return known.unionByName(filled)
+    means = group_means(df, keys, cols, suffix="__mean")
+    missing = F.col(trigger).isNull()
+    whole_key = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    filled = {c: F.when(missing, F.col(c + "__mean")).otherwise(F.col(c)) for c in cols}
+    return (df.where(~missing | whole_key).join(means, list(keys), "left")
+            .select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns]))
 
 
 def repair_group_mean(df: DataFrame, keys: Sequence[str], col: str, valid: Column,
@@ -44,6 +44,6 @@ def repair_group_mean(df: DataFrame, keys: Sequence[str], col: str, valid: Colum
     """
     means = group_means(df, keys, [col], suffix="__mean")
     keyed = df.dropna(subset=list(keys))
-    joined = join_lookup(keyed, means, list(keys), "inner")
+    joined = keyed.join(means, list(keys))
     return joined.withColumn(out, F.when(valid, F.col(col)).otherwise(F.col(col + "__mean"))) \
         .drop(col + "__mean")

@@ -1,36 +1,14 @@
-"""Joins against derived lookup tables whose size is checked before broadcasting."""
+"""Computing a table once, and joining one-row aggregates."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens import config
 from churnlens.session import checkpoint_root
 
 
-def sized_lookup(lookup: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` as a broadcast relation when it has at most ``max_rows`` rows.
-
-    The lookup is computed once into a temporary cache and counted. When small,
-    its rows become a local relation that is broadcast (the path a broadcast join
-    takes anyway) and the cache is released at once, so nothing stays pinned and
-    no later query can read stale cached rows. A larger lookup is returned as is
-    and joins by shuffle; AQE can still split skewed partitions of that join.
-    """
-    cached = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if cached.limit(max_rows + 1).count() > max_rows:
-            return lookup
-        rows = cached.collect()
-    finally:
-        cached.unpersist()
-    return F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the checkpoint folder; the lineage ends there.
 
@@ -45,12 +23,6 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str = "left",
-                max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``df`` to a derived lookup, broadcasting it only behind a size check."""
-    return df.join(sized_lookup(lookup, max_rows), on, how)
-
-
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate (a global ``agg``) to every row.
 

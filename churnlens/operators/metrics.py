@@ -52,7 +52,7 @@ def class_distribution(df: DataFrame, prediction: str, names: dict[int, str]) ->
         name = F.when(F.col(prediction) == code, F.lit(label)).otherwise(name)
     return with_scalars(counts, total).select(
         name.alias("clase"), "conteo",
-        F.bround(F.col("conteo") / F.col("_total") * 100, 0).alias("porcentaje"))
+        F.bround(F.col("conteo") * 100 / F.col("_total"), 0).alias("porcentaje"))
 
 
 def flagged_codes(df: DataFrame, key: str, label: str, prediction: str) -> DataFrame:

@@ -30,7 +30,7 @@ SEGMENT = ["qPersonas", "qMascotas"]
 # are always read, so every job keeps the same row of a tied group.
 TIEBREAK = ["TipoPrograma", "tomador", "Documento_cliente", "FechaRescindido",
             "valorCuota_1", "valorUltimaCuota", "unnamed_21", "edad",
-            "fechaIdealPago_CuotaCancelada"]
+            "fechaIdealPago_CuotaCancelada", "inscritos_activos", "mascotas_activas", "LocalidadVenta"]
 # Wide text columns also break ties, but only in jobs that read them anyway.
 WIDE_TIEBREAK = ["Cuotas", "GestionesRecaudo", "Observaciones"]
 

@@ -32,8 +32,6 @@ from churnlens.sources.tables import read_inscritos, read_programas
 
 CATEGORICAL = config.CATEGORICAL_FEATURES
 NUMERIC = config.NUMERIC_FEATURES
-PROFESSIONS = list(config.PROFESSION_COLUMNS.values())
-KINSHIPS = list(config.KINSHIP_COLUMNS.values())
 EXTRA = ["EstadoActual", "tomador", "idTomador", "valorUltimaCuota", "qFacturas", "qDescOtorgado",
          "cambioCuota", "profesionTomador", "gestionNoExitoso", "gestionCambioCuotas"]
 FEATURE_COLUMNS = ["codigoPrograma", "estado", "etiqueta", *CATEGORICAL, *NUMERIC, *EXTRA]
@@ -45,10 +43,7 @@ def churn_features(programas: DataFrame, members: DataFrame) -> DataFrame:
     rows = discount_summary_rows(programas, earliest=earliest)
     rows = rows.withColumn("cambioCuota", F.col("valorUltimaCuota") - F.col("valorCuota1"))
     rows = with_outcome_counts(rows, programas, earliest)
-    rows = M.with_member_mean_age(rows, members)
-    rows = M.with_plan_profession(rows, members)
-    rows = M.with_member_counts(rows, M.profession_counts(members), PROFESSIONS)
-    rows = M.with_member_counts(rows, M.kinship_counts(members), KINSHIPS)
+    rows = M.with_known_holder_features(rows, members)
     rows = rows.select("*", *M.compact_labels(), clean_text(F.col("LocalidadVenta")).alias("localidad"),
                        *status_columns())
     rows = rows.where(M.outlier_mask())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnlens import config
 from churnlens.functions.text import clean_text, compact_label, recode, spanish_stop_words
 from churnlens.operators.cleaning import below_caps, open_range
-from churnlens.operators.joins import join_lookup, with_scalars
+from churnlens.operators.joins import with_scalars
 from churnlens.operators.pivots import count_pivot
 from churnlens.plans.contracts import (
     CLEAN_ROWS_CTE, IMPUTED_ROWS_CTE, KEYS, clean_family_rows, imputed_fee_rows,
@@ -64,7 +64,7 @@ def member_counts(members: DataFrame, field: str, columns: dict[str, str]) -> Da
     frequent = member_rarity(normalized).where((F.col("campo") == field) & ~F.col("rara")) \
         .select(F.col("valor").alias(field))
     rows = normalized.where(F.col(NAME).isNotNull() & F.col("SUCURSAL_VENTA").isNotNull())
-    marked = join_lookup(rows, frequent.withColumn("_frequent", F.lit(True)), field, "left")
+    marked = rows.join(frequent.withColumn("_frequent", F.lit(True)), field, "left")
     folded = marked.withColumn(field, F.when(F.col("_frequent"), F.col(field))
                                .otherwise(F.lit(config.OTHER_LOWER)))
     return count_pivot(folded, NAME, field, columns)
@@ -103,6 +103,28 @@ def with_plan_profession(rows: DataFrame, members: DataFrame) -> DataFrame:
         .drop("_plan", "_profession")
 
 
+def with_known_holder_features(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """All member features of each contract row, through one join on the holder's name.
+
+    Rows of an unknown holder (no name, or the placeholder that many share) get the defaults of a holder
+    without members: the holder's own age, no plan or profession, and counts of 0.
+    """
+    named = members.where(F.col(NAME) != config.PLACEHOLDER_HOLDER)
+    holders = named.groupBy(NAME).agg(F.avg("EDAD_INSCRITO").alias("_mean_age"))
+    combos = named.select(NAME, F.col("PLAN_EXEQUIAL").alias("_plan"), F.col("PROFESION_TOMADOR").alias("_profession"))
+    holders = (holders.join(combos.distinct(), NAME).join(profession_counts(members), NAME, "left")
+               .join(kinship_counts(members), NAME, "left").withColumnRenamed(NAME, "_holder"))
+    # Unknown holders match nothing; a key of their own spreads them over the partitions.
+    name = F.when(F.col("tomador") != config.PLACEHOLDER_HOLDER, F.col("tomador"))
+    key = F.coalesce(name, F.concat(F.lit("\u0000"), F.col("codigoPrograma").cast("string")))
+    joined = rows.withColumn("_key", key).join(holders, F.col("_key") == F.col("_holder"), "left")
+    return (joined.withColumn("promedioEdadInscritos", F.coalesce("_mean_age", "edad"))
+            .withColumn("nom_plan", F.coalesce("_plan", F.lit(config.UNIDENTIFIED)))
+            .withColumn("profesion_tomador", F.coalesce("_profession", F.lit(config.UNIDENTIFIED)))
+            .fillna(0, [*config.PROFESSION_COLUMNS.values(), *config.KINSHIP_COLUMNS.values()])
+            .drop("_key", "_holder", "_mean_age", "_plan", "_profession"))
+
+
 def compact_labels() -> list:
     return [compact_label(F.col("nom_plan")).alias("nombrePlan"),
             compact_label(F.col("profesion_tomador"), "noIdentificada").alias("profesionTomador")]
@@ -135,7 +157,8 @@ def rare_member_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_holders_per_profession(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct holders per profession and kinship, estimated with HyperLogLog++ (1% error)."""
-    return category_holders(normalized_members(read_inscritos(spark, source_dir)), approximate=True)
+    members = read_inscritos(spark, source_dir).where(F.col("SUCURSAL_VENTA").isNotNull())
+    return category_holders(normalized_members(members), approximate=True)
 
 
 def profession_count_pivot(spark: SparkSession, source_dir: str) -> DataFrame:

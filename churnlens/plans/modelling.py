@@ -34,7 +34,6 @@ from churnlens.sources.reports import dated_path
 from churnlens.sources.tables import read_datos_modelo
 
 CODE = "__code"
-ROWS_PER_TRAINING_PARTITION = 200_000
 FEATURES = [c + CODE for c in CATEGORICAL] + list(NUMERIC)
 
 
@@ -47,10 +46,6 @@ def gbt(trees: int = config.GBT_TREES, depth: int = config.GBT_DEPTH, step: floa
         minInstancesPerNode=config.GBT_MIN_LEAF_ROWS, checkpointInterval=50)
 
 
-def spark_parallelism(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
 def scaling_stage(train_coded: DataFrame) -> SQLTransformer:
     """A fitted standardiser: training means and population deviations baked into SQL."""
     aggs = []
@@ -67,8 +62,12 @@ def scaling_stage(train_coded: DataFrame) -> SQLTransformer:
 
 
 def fit_churn_model(encoder_rows: DataFrame, train: DataFrame, trees: int = config.GBT_TREES,
-                    depth: int = config.GBT_DEPTH, step: float = config.GBT_STEP) -> PipelineModel:
-    """Fit encoder (on ``encoder_rows``), scaler and trees (on ``train``) as one pipeline."""
+                    depth: int = config.GBT_DEPTH, step: float = config.GBT_STEP,
+                    partitions: int = config.GBT_PARTITIONS) -> PipelineModel:
+    """Fit encoder (on ``encoder_rows``), scaler and trees (on ``train``) as one pipeline.
+
+    ``partitions`` of the training rows are read once per tree level; raise it with the data.
+    """
     indexer = ordinal_indexer().fit(encoder_rows)
     coded = indexer.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     scaler = scaling_stage(coded)
@@ -76,11 +75,7 @@ def fit_churn_model(encoder_rows: DataFrame, train: DataFrame, trees: int = conf
                                 handleInvalid="keep")
     prepared = assembler.transform(scaler.transform(coded)).select(
         "features", F.col("etiqueta").cast("double").alias("_label"))
-    # Each tree level is one pass over the training rows; size the partitions
-    # to the data so small sets do not pay per-task overhead on every level.
-    rows = coded.count()
-    parts = max(1, min(spark_parallelism(train), -(-rows // ROWS_PER_TRAINING_PARTITION)))
-    prepared = prepared.repartition(parts)
+    prepared = prepared.repartition(partitions)
     try:
         trees_model = gbt(trees, depth, step).fit(prepared)
     finally:

@@ -26,8 +26,8 @@ def note_lines(rows: DataFrame) -> DataFrame:
     """One row per valid dated note line: ``fecha`` and the raw text after the prefix."""
     lines = rows.select(*KEYS, F.explode(F.split(F.col("Observaciones"), "\r?\n", -1)).alias("linea"))
     dated = lines.where(F.col("linea").rlike(NOTE_PREFIX)).withColumn(
-        "fecha", F.try_to_timestamp(F.substring("linea", 1, 16), F.lit("dd/MM/yyyy HH:mm"))
-        .cast("timestamp_ntz"))
+        "fecha", F.concat(F.substring("linea", 7, 4), F.lit("-"), F.substring("linea", 4, 2), F.lit("-"),
+                          F.substring("linea", 1, 2), F.substring("linea", 11, 6)).try_cast("timestamp_ntz"))
     return dated.where(F.col("fecha").isNotNull()).select(
         *KEYS, "fecha", F.substring("linea", 18, 1 << 30).alias("nota"))
 
