@@ -86,7 +86,8 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned_role: s
     """
     blank = lambda name: escape(F.coalesce(F.col(name), F.lit("")))
     one_line = F.replace(blank("role"), F.lit(BREAK), F.lit("\\n")).alias("role")
-    turns = (best_branches(messages, branches)
+    messages = materialize(messages)  # read at each step of the search
+    turns = (materialize(best_branches(messages, branches))
              .join(messages.select("tree_id", "message_id", one_line, blank("text").alias("text"),
                                    (F.col("role") == learned_role).alias("learned")), ["tree_id", "message_id"])
              .groupBy("tree_id", "rank")
