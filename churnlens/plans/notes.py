@@ -57,6 +57,11 @@ def recent_observation_notes(spark: SparkSession, source_dir: str) -> DataFrame:
     return recent_notes(read_programas(spark, source_dir))
 
 
+def contract_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sentiment per contract from the mean scores of its notes; exact copies of a scored note count once."""
+    return sentiment_labels(spark.read.parquet(f"{source_dir}/notas_sentimiento.parquet").distinct())
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 RECENT_OBSERVATION_NOTES_SQL = f"""WITH {EARLIEST_ROWS_CTE},
