@@ -68,12 +68,13 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
             (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total")))
         jumps.append(up)
     order = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), "message_id")
-    paths = (up.join(leaves.select("tree_id", "message_id"), ["tree_id", "message_id"])
-             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
-             .select("tree_id", "rank", "message_id"))
+    paths = materialize(up.join(leaves.select("tree_id", "message_id"), ["tree_id", "message_id"])
+                        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
+                        .select("tree_id", "rank", "message_id"))
     for jump in jumps[:-1]:
-        higher = (paths.join(jump.where("above IS NOT NULL"), ["tree_id", "message_id"])
-                  .select("tree_id", "rank", F.col("above").alias("message_id")))
+        # Written at once: each step reads all earlier ones, so an unwritten plan would double every time.
+        higher = materialize(paths.join(jump.where("above IS NOT NULL"), ["tree_id", "message_id"])
+                             .select("tree_id", "rank", F.col("above").alias("message_id")))
         paths = paths.unionByName(higher)
     return paths.join(up.select("tree_id", "message_id", F.col("steps").alias("depth")), ["tree_id", "message_id"])
 
