@@ -49,7 +49,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best ``branches`` paths of each tree: ``tree_id``, ``rank``, ``depth`` and ``message_id``.
 
     ``messages`` has unique (``tree_id``, ``message_id``), ``parent_id`` and ``score``. A null score counts
-    as 0, and a parent that does not exist as none. Ties go to the smallest leaf.
+    as 0, and a parent that does not exist as none. Ties go to the smallest leaf. Messages whose parents form
+    a circle have no root, and neither they nor the replies below them are on any path.
     """
     nodes = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
@@ -58,25 +59,28 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
                      .select("tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("above"),
                              F.lit(1).alias("steps"), F.col("score").alias("total")))
     leaves = nodes.join(nodes.select("tree_id", F.col("parent_id").alias("message_id")), ["tree_id", "message_id"], "left_anti")
-    jumps = [up]
-    while not up.where("above IS NOT NULL").isEmpty():
-        next_up = up.select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("above2"),
-                            F.col("steps").alias("steps2"), F.col("total").alias("total2"))
-        up = materialize(up.join(next_up, ["tree_id", "above"], "left").select(
+    # Only messages that haven't reached their root go on. No path is longer than the table.
+    longest, jumps = up.count(), []
+    rooted, climbing = up.where("above IS NULL"), up.where("above IS NOT NULL")
+    while 1 << len(jumps) <= longest and not climbing.isEmpty():
+        jumps.append(climbing)
+        next_up = rooted.unionByName(climbing).select(
+            "tree_id", F.col("message_id").alias("above"), F.col("above").alias("above2"),
+            F.col("steps").alias("steps2"), F.col("total").alias("total2"))
+        up = materialize(climbing.join(next_up, ["tree_id", "above"]).select(
             "tree_id", "message_id", F.col("above2").alias("above"),
-            (F.col("steps") + F.coalesce("steps2", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total")))
-        jumps.append(up)
+            (F.col("steps") + F.col("steps2")).alias("steps"), (F.col("total") + F.col("total2")).alias("total")))
+        rooted, climbing = rooted.unionByName(up.where("above IS NULL")), up.where("above IS NOT NULL")
     order = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), "message_id")
-    paths = materialize(up.join(leaves.select("tree_id", "message_id"), ["tree_id", "message_id"])
+    paths = materialize(rooted.join(leaves.select("tree_id", "message_id"), ["tree_id", "message_id"])
                         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
                         .select("tree_id", "rank", "message_id"))
-    for jump in jumps[:-1]:
+    for jump in jumps:
         # Written at once: each step reads all earlier ones, so an unwritten plan would double every time.
-        higher = materialize(paths.join(jump.where("above IS NOT NULL"), ["tree_id", "message_id"])
+        higher = materialize(paths.join(jump, ["tree_id", "message_id"])
                              .select("tree_id", "rank", F.col("above").alias("message_id")))
         paths = paths.unionByName(higher)
-    return paths.join(up.select("tree_id", "message_id", F.col("steps").alias("depth")), ["tree_id", "message_id"])
+    return paths.join(rooted.select("tree_id", "message_id", F.col("steps").alias("depth")), ["tree_id", "message_id"])
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, learned_role: str = "assistant") -> DataFrame:
