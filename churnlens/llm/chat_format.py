@@ -67,9 +67,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         next_up = rooted.unionByName(climbing).select(
             "tree_id", F.col("message_id").alias("above"), F.col("above").alias("above2"),
             F.col("steps").alias("steps2"), F.col("total").alias("total2"))
+        # Repartitioned, as a join with a union has the partitions of all earlier steps together.
         up = materialize(climbing.join(next_up, ["tree_id", "above"]).select(
-            "tree_id", "message_id", F.col("above2").alias("above"),
-            (F.col("steps") + F.col("steps2")).alias("steps"), (F.col("total") + F.col("total2")).alias("total")))
+            "tree_id", "message_id", F.col("above2").alias("above"), (F.col("steps") + F.col("steps2")).alias("steps"),
+            (F.col("total") + F.col("total2")).alias("total")).repartition("tree_id", "message_id"))
         rooted, climbing = rooted.unionByName(up.where("above IS NULL")), up.where("above IS NOT NULL")
     order = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), "message_id")
     paths = materialize(rooted.join(leaves.select("tree_id", "message_id"), ["tree_id", "message_id"])
@@ -78,7 +79,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     for jump in jumps:
         # Written at once: each step reads all earlier ones, so an unwritten plan would double every time.
         higher = materialize(paths.join(jump, ["tree_id", "message_id"])
-                             .select("tree_id", "rank", F.col("above").alias("message_id")))
+                             .select("tree_id", "rank", F.col("above").alias("message_id"))
+                             .repartition("tree_id", "message_id"))
         paths = paths.unionByName(higher)
     return paths.join(rooted.select("tree_id", "message_id", F.col("steps").alias("depth")), ["tree_id", "message_id"])
 
