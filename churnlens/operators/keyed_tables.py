@@ -1,100 +1,46 @@
-"""Keyed parquet tables maintained by merges, without a table format and without deletes.
+"""Keyed parquet tables that writers only append to.
 
-A keyed table is a parquet folder partitioned by ``_bucket`` (a hash of the
-key) and ``_version``. A merge touches only the buckets of its incoming keys:
-it reads their newest versions, combines them with the incoming rows, cuts the
-lineage with a reliable checkpoint and appends the result as a new version of
-just those buckets. Readers keep the newest version of each bucket, so nothing
-is ever overwritten or deleted, and a job that dies mid-write leaves only
-uncommitted temporary files that readers ignore. Re-running a merge with the
-same rows appends the same rows again as a newer version, so merges are
-idempotent.
+Each write adds its rows under a new ``_version``, and readers pick the right row of each key. Earlier
+rows stay readable whatever happens to a write. One that ends halfway leaves some keys at their earlier
+rows, and repeating it completes the table. A write costs as much as its rows, however large the table is.
+One writer at a time.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from churnlens.operators.dedup import keep_earliest
-from churnlens.operators.joins import materialize
-
-# Hash buckets of a keyed table. Size them so that a bucket holds around a
-# gigabyte: a merge rewrites whole buckets, so finer buckets mean less rewriting.
-BUCKETS = 64
-BUCKET = "_bucket"
 VERSION = "_version"
 
 
-def bucket_of(keys: Sequence[str], buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _latest(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest version of every bucket, with the bucket column."""
-    table = spark.read.parquet(path)
-    newest = table.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-    # One row per bucket: a proven bound, and it lets the scan prune old versions.
-    return table.join(F.broadcast(newest), [BUCKET, VERSION], "left_semi").drop(VERSION)
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's rows (without bucket and version), or None when it does not exist yet."""
+def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows ever written, with ``_version``. A table without rows or files is empty."""
+    versioned = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
     if not path_exists(spark, path):
-        return None
-    return _latest(spark, path).drop(BUCKET)
-
-
-def merge_keyed(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[str],
-                combine: Callable[[DataFrame, DataFrame], DataFrame],
-                buckets: int = BUCKETS, bucket_keys: Sequence[str] | None = None) -> None:
-    """Merge ``incoming`` into the keyed table at ``path``.
-
-    ``combine(stored, incoming)`` gets the stored rows of the touched buckets and
-    the incoming rows, with the same columns, and returns the rows to keep; it
-    must keep the incoming keys, so that each touched bucket gets a version.
-    Buckets hash ``bucket_keys`` (default: the keys); bucketing by a prefix of
-    the key keeps all rows of that prefix in one bucket.
-    """
-    keys = list(bucket_keys or keys)
-    incoming = materialize(incoming.withColumn(BUCKET, bucket_of(keys, buckets)))
-    columns = [c for c in incoming.columns if c != BUCKET]
-    if path_exists(spark, path):
-        touched = incoming.select(BUCKET).distinct()
-        stored = _latest(spark, path).join(F.broadcast(touched), BUCKET, "left_semi").select(*columns)
-    else:
-        stored = incoming.select(*columns).limit(0)
-    merged = combine(stored, incoming.select(*columns))
-    merged = materialize(merged.withColumn(BUCKET, bucket_of(keys, buckets)))
-    # Both merge rules keep the incoming rows, so every touched bucket gets a new version.
-    merged.withColumn(VERSION, F.lit(time.time_ns())) \
-        .write.mode("append").partitionBy(BUCKET, VERSION).parquet(path)
+        return spark.createDataFrame([], versioned)
+    return spark.read.schema(versioned).parquet(path)
 
 
-def keep_earliest_rows(keys: Sequence[str], order: str, tiebreak: Sequence[str]):
-    """A ``combine`` keeping, per key, the row with the earliest ``order`` (nulls last)."""
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return keep_earliest(stored.unionByName(incoming), keys, order, tiebreak)
-    return combine
+def append_version(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to the table as the newest version of their keys."""
+    [newest] = read_versions(rows.sparkSession, path, T.StructType()).agg(F.max(VERSION)).first()
+    version = 0 if newest is None else newest + 1
+    (rows.withColumn(VERSION, F.lit(version).cast("long"))
+     .write.mode("append").partitionBy(VERSION).parquet(path))
 
 
-def replace_rows(keys: Sequence[str]):
-    """A ``combine`` in which incoming rows replace stored rows of the same key (null-safe)."""
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        fresh = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-        cond = None
-        for k in keys:
-            c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-            cond = c if cond is None else cond & c
-        kept = stored.join(fresh, cond, "left_anti")
-        return kept.unionByName(incoming)
-    return combine
+def read_newest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key; null is a key like any other."""
+    figures = F.struct(*[c for c in schema.names if c not in keys])
+    return (read_versions(spark, path, schema).groupBy(*keys)
+            .agg(F.max_by(figures, VERSION).alias("_row")).select(*keys, "_row.*"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens import schemas
-from churnlens.operators.keyed_tables import keep_earliest_rows, merge_keyed, read_keyed
+from churnlens.operators.dedup import keep_earliest
+from churnlens.operators.keyed_tables import VERSION, append_version, read_versions
 from churnlens.plans.contracts import KEYS, TIEBREAK, WIDE_TIEBREAK
 from churnlens.session import fresh_dir
 from churnlens.sources.tables import read_inscritos, read_programas
@@ -15,6 +17,8 @@ LANDED_COLUMNS = [f.name for f in schemas.PROGRAMAS.fields
                   if f.name not in ("Estados", "fechaNacimiento", "Direccion", "coordenadas", "unnamed_21")]
 UPSERT_COLUMNS = ["codigoPrograma", "EstadoActual", "fechaSolicitud", "TipoPrograma", "tomador",
                   "Cuotas", "GestionesRecaudo"]
+STATUS_COLUMNS = [c for c in dict.fromkeys([*UPSERT_COLUMNS, *TIEBREAK, *WIDE_TIEBREAK]) if c != "unnamed_21"]
+STATUS_SCHEMA = T.StructType([schemas.PROGRAMAS[c] for c in STATUS_COLUMNS])
 
 
 def split_overflow(programas: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,19 +43,24 @@ def land_member_workbook(spark: SparkSession, source_dir: str, output_dir: str |
     return spark.read.schema(schemas.INSCRITOS).parquet(f"{out}/inscritos")
 
 
-def upsert_export(spark: SparkSession, batch: DataFrame, target: str, quarantine: str) -> None:
-    """Merge one export batch into the keyed contract-status table at ``target``.
+def _earliest(rows: DataFrame) -> DataFrame:
+    tiebreak = [c for c in STATUS_COLUMNS if c not in (*KEYS, "fechaSolicitud")]
+    return keep_earliest(rows, KEYS, "fechaSolicitud", tiebreak)
 
-    Overflowed rows are appended to ``quarantine`` instead. A stored row is
-    replaced only by an earlier request; a null time never replaces a time.
+
+def upsert_export(batch: DataFrame, target: str, quarantine: str) -> None:
+    """Add one export batch to the keyed contract-status table at ``target``.
+
+    Overflowed rows are appended to ``quarantine`` instead.
     """
     landed, overflowed = split_overflow(batch)
     overflowed.write.mode("append").parquet(quarantine)
-    columns = list(dict.fromkeys([*UPSERT_COLUMNS, *TIEBREAK, *WIDE_TIEBREAK]))
-    columns = [c for c in columns if c in landed.columns]
-    tiebreak = [c for c in columns if c not in (*KEYS, "fechaSolicitud")]
-    merge_keyed(spark, landed.select(*columns), target, KEYS,
-                keep_earliest_rows(KEYS, "fechaSolicitud", tiebreak))
+    append_version(_earliest(landed.select(*STATUS_COLUMNS)), target)
+
+
+def read_status_table(spark: SparkSession, target: str) -> DataFrame:
+    """The earliest request of each (contract, status) over all batches; a null time never beats a time."""
+    return _earliest(read_versions(spark, target, STATUS_SCHEMA).drop(VERSION)).select(*UPSERT_COLUMNS)
 
 
 def contract_export_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -61,9 +70,9 @@ def contract_export_upsert(spark: SparkSession, source_dir: str, output_dir: str
     programas = read_programas(spark, source_dir)
     slice_of = F.pmod(F.xxhash64("codigoPrograma", "fechaSolicitud"), F.lit(batches))
     for i in range(batches):
-        upsert_export(spark, programas.where(slice_of == i), f"{out}/programas_estado",
+        upsert_export(programas.where(slice_of == i), f"{out}/programas_estado",
                       f"{out}/programas_desbordados")
-    return read_keyed(spark, f"{out}/programas_estado").select(*UPSERT_COLUMNS)
+    return read_status_table(spark, f"{out}/programas_estado")
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)

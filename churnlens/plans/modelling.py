@@ -159,9 +159,10 @@ def write_risk_report(lines: DataFrame, out_dir: str, run_date: dt.date | None =
 
 # ----------------------------------------------------------------------------- jobs
 
-def train_churn_classifier(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+def train_churn_classifier(spark: SparkSession, source_dir: str, model_path: str | None = None,
+                           trees: int = config.GBT_TREES) -> DataFrame:
     """Train and save the churn model; return each test row with its label and prediction."""
-    model, test, _ = train_and_save(spark, source_dir, model_path)
+    model, test, _ = train_and_save(spark, source_dir, model_path, trees)
     return score(model, test).select("codigoPrograma", "etiqueta", "prediccion")
 
 
@@ -173,14 +174,14 @@ def score_with_saved_model(spark: SparkSession, source_dir: str, model_path: str
 
 
 def score_prepared_features(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                            run_date: dt.date | None = None) -> DataFrame:
+                            run_date: dt.date | None = None, trees: int = config.GBT_TREES) -> DataFrame:
     """Train on the prepared extract, report test metrics and list active codes predicted to churn.
 
     Writes ``metrics`` (recall, f1, auc on the test part) and the dated text
     report under ``output_dir``; returns the distinct flagged codes.
     """
     out = output_dir or fresh_dir(spark, "score_prepared_features")
-    model, test, _ = train_and_save(spark, source_dir, f"{out}/model")
+    model, test, _ = train_and_save(spark, source_dir, f"{out}/model", trees)
     metrics = classification_metrics(score(model, test), "etiqueta", "prediccion")
     metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
     metrics = spark.read.parquet(f"{out}/metrics")

@@ -1,8 +1,8 @@
 """Streaming ingest of contract export files.
 
 Each job reads export files as they land (fixed schema, no inference), keeps
-its running state in Structured Streaming's state store, and upserts the keys
-changed in each micro-batch into keyed parquet tables with ``foreachBatch``.
+its running state in Structured Streaming's state store, and appends the keys
+changed in each micro-batch to a keyed parquet table with ``foreachBatch``.
 Progress and state live under a checkpoint folder: stopping and restarting at
 any point resumes from the last committed micro-batch, and a replayed batch
 rewrites the same rows, so nothing is lost or counted twice.
@@ -20,12 +20,10 @@ from pyspark.sql import types as T
 from churnlens import config, schemas
 from churnlens.functions import json_arrays as J
 from churnlens.functions import parsing as P
-from churnlens.operators.keyed_tables import merge_keyed, read_keyed, replace_rows
+from churnlens.operators.keyed_tables import append_version, read_newest
 from churnlens.plans.contracts import KEYS, TIEBREAK
 from churnlens.session import fresh_dir
 
-CODE = ["codigoPrograma"]
-
 
 def export_stream(spark: SparkSession, source: str, file_glob: str | None = "programas*.parquet",
                   files_per_batch: int | None = None) -> DataFrame:
@@ -53,6 +51,16 @@ def _earliest_by(figures: list, extra_tiebreak: list) -> F.Column:
     return F.min_by(F.struct(*figures), ordering)
 
 
+def _keep_current(state: DataFrame, target: str, checkpoint: str, continuous: bool) -> DataFrame:
+    """Append the changed rows of ``state`` to the keyed table at ``target``; returns its current rows."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_version(batch, target)
+
+    _run(state.writeStream.outputMode("update").foreachBatch(append)
+         .option("checkpointLocation", checkpoint), continuous)
+    return read_newest(state.sparkSession, target, state.schema, KEYS)
+
+
 def _write_quarantine(rows: DataFrame, out: str, chk: str, continuous: bool):
     overflowed = rows.where(F.col("unnamed_21").isNotNull())
     writer = (overflowed.writeStream.format("parquet").outputMode("append")
@@ -70,15 +78,7 @@ def contract_export_stream(spark: SparkSession, source_dir: str, output_dir: str
     _write_quarantine(rows, out, chk, continuous)
     state = rows.where(F.col("unnamed_21").isNull()).groupBy(*KEYS).agg(
         F.min("fechaSolicitud").alias("fechaSolicitud"), F.count(F.lit(1)).alias("filas"))
-    target = f"{out}/programas_estado"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch.sparkSession, batch, target, KEYS, replace_rows(KEYS))
-
-    writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", f"{chk}/programas_estado"))
-    _run(writer, continuous)
-    return read_keyed(spark, target).select(*KEYS, "fechaSolicitud", "filas")
+    return _keep_current(state, f"{out}/programas_estado", f"{chk}/programas_estado", continuous)
 
 
 def _invoice_figures() -> list:
@@ -112,25 +112,12 @@ def invoice_summary_stream(spark: SparkSession, source_dir: str, output_dir: str
     state = (rows.groupBy(*KEYS)
              .agg(_earliest_by(figures, ["Cuotas"]).alias("f"))
              .select(*KEYS, "f.*"))
-    per_status, per_code = f"{out}/cuotas_estado", f"{out}/resumen_cuotas"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        merge_keyed(session, batch, per_status, KEYS, replace_rows(KEYS), bucket_keys=CODE)
-        touched = batch.select("codigoPrograma").distinct()
-        stored = read_keyed(session, per_status).join(touched, "codigoPrograma", "left_semi")
-        summary = stored.groupBy("codigoPrograma").agg(
-            F.sum("lineas").alias("lineas"), F.sum("facturas").alias("qFacturas"),
-            F.try_divide(F.sum("suma_desc"), F.sum("n_desc")).alias("promPercDesc"),
-            F.sum("con_desc").alias("qDescOtorgado"))
-        merge_keyed(session, summary, per_code, CODE, replace_rows(CODE))
-
-    writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", f"{chk}/cuotas_estado"))
-    _run(writer, continuous)
-    return read_keyed(spark, per_code).where(F.col("lineas") > 0).select(
-        "codigoPrograma", F.col("qFacturas").cast("bigint").alias("qFacturas"), "promPercDesc",
-        F.col("qDescOtorgado").cast("bigint").alias("qDescOtorgado"))
+    current = _keep_current(state, f"{out}/cuotas_estado", f"{chk}/cuotas_estado", continuous)
+    return current.groupBy("codigoPrograma").agg(
+        F.sum("facturas").cast("bigint").alias("qFacturas"),
+        F.try_divide(F.sum("suma_desc"), F.sum("n_desc")).alias("promPercDesc"),
+        F.sum("con_desc").cast("bigint").alias("qDescOtorgado"),
+        F.sum("lineas").alias("lineas")).where("lineas > 0").drop("lineas")
 
 
 def _usable(x) -> F.Column:
@@ -163,22 +150,10 @@ def collection_outcome_stream(spark: SparkSession, source_dir: str, output_dir:
              .agg(_earliest_by(_outcome_figures(), ["GestionesRecaudo"]).alias("f"))
              .select(*KEYS, "f.*"))
     names = list(config.OUTCOME_COLUMNS.values())
-    per_status, per_code = f"{out}/gestiones_estado", f"{out}/gestiones"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        merge_keyed(session, batch, per_status, KEYS, replace_rows(KEYS), bucket_keys=CODE)
-        touched = batch.select("codigoPrograma").distinct()
-        stored = read_keyed(session, per_status).join(touched, "codigoPrograma", "left_semi")
-        summary = stored.groupBy("codigoPrograma").agg(
-            F.sum("usables").alias("usables"), *[F.sum(n).alias(n) for n in names])
-        merge_keyed(session, summary, per_code, CODE, replace_rows(CODE))
-
-    writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", f"{chk}/gestiones_estado"))
-    _run(writer, continuous)
-    return read_keyed(spark, per_code).where(F.col("usables") > 0).select(
-        "codigoPrograma", *[F.col(n).cast("bigint").alias(n) for n in names])
+    current = _keep_current(state, f"{out}/gestiones_estado", f"{chk}/gestiones_estado", continuous)
+    return current.groupBy("codigoPrograma").agg(
+        *[F.sum(n).cast("bigint").alias(n) for n in names],
+        F.sum("usables").alias("usables")).where("usables > 0").drop("usables")
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)

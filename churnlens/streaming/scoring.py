@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import schemas
-from churnlens.operators.keyed_tables import merge_keyed, read_keyed, replace_rows
+from churnlens.operators.keyed_tables import append_version, read_versions
 from churnlens.plans.extract import with_label
 from churnlens.plans.modelling import saved_model, score
 from churnlens.session import fresh_dir
@@ -41,13 +41,10 @@ def at_risk_scoring_stream(spark: SparkSession, source_dir: str, output_dir: str
     flagged = flag_stream(reader.parquet(source_dir), model)
     target = f"{out}/desertores"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch.sparkSession, batch.distinct(), target, CODE, replace_rows(CODE))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_version(batch.distinct(), target)
 
-    writer = (flagged.writeStream.outputMode("append").foreachBatch(upsert)
+    writer = (flagged.writeStream.outputMode("append").foreachBatch(append)
               .option("checkpointLocation", f"{chk}/desertores"))
     _run(writer, continuous)
-    table = read_keyed(spark, target)
-    if table is None:
-        return spark.createDataFrame([], "codigoPrograma bigint")
-    return table.select(*CODE).distinct()
+    return read_versions(spark, target, flagged.schema).select(*CODE).distinct()

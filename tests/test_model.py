@@ -1,5 +1,6 @@
 """The churn model pipeline on a planted signal built by the test."""
 
+import datetime as dt
 import random
 
 from pyspark.ml import PipelineModel
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from churnlens import config, schemas
 from churnlens.operators.metrics import classification_metrics
 from churnlens.plans.extract import labelled
-from churnlens.plans.modelling import fit_churn_model, score
+from churnlens.plans.modelling import fit_churn_model, score, score_prepared_features, score_with_saved_model, train_churn_classifier
+from churnlens.streaming.scoring import at_risk_scoring_stream
 
 
 def planted_extract(spark, n=400, seed=5):
@@ -56,3 +58,18 @@ def test_unseen_values_get_a_valid_code(spark):
     got = score(model, unseen).select("prediccion", "probabilidad").collect()
     assert len(got) == 5
     assert all(r.prediccion in (0, 1) and 0.0 <= r.probabilidad <= 1.0 for r in got)
+
+
+def test_jobs_score_alike_in_batch_and_stream(spark, tmp_path):
+    source, model = str(tmp_path / "in"), str(tmp_path / "model")
+    planted_extract(spark).coalesce(2).write.parquet(f"{source}/datos_modelo.parquet")
+    tested = train_churn_classifier(spark, source, model, trees=3)
+    assert tested.count() == tested.select("codigoPrograma").distinct().count() > 0
+    batch = {r.codigoPrograma for r in score_with_saved_model(spark, source, model).where("prediccion = 1").collect()}
+    stream = at_risk_scoring_stream(spark, f"{source}/datos_modelo.parquet", model_path=model, file_glob="*.parquet")
+    assert {r.codigoPrograma for r in stream.collect()} == batch
+    out = str(tmp_path / "out")
+    flagged = {str(r.codigoPrograma) for r in score_prepared_features(spark, source, out, dt.date(2023, 8, 27), trees=3).collect()}
+    head, *codes = [r.value for r in spark.read.text(f"{out}/desertores2023-08-27.txt").collect()]
+    assert head.startswith("recall ") and set(codes) == flagged and len(codes) == len(flagged)
+    assert spark.read.parquet(f"{out}/metrics").count() == 1

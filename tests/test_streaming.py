@@ -47,3 +47,9 @@ def test_stream_rerun_without_new_files_changes_nothing(spark, sf001, tmp_path):
     first = sorted(map(tuple, first.collect()))
     again = S.contract_export_stream(spark, sf001, output_dir=out, file_glob="programas.parquet")
     assert sorted(map(tuple, again.collect())) == first
+
+
+@pytest.mark.parametrize("job", [j for j, _ in JOBS], ids=[j.__name__ for j, _ in JOBS])
+def test_empty_landing_folder_gives_no_rows(spark, tmp_path, job):
+    os.makedirs(tmp_path / "landing")
+    assert job(spark, str(tmp_path / "landing"), output_dir=str(tmp_path / "out")).collect() == []
