@@ -44,7 +44,7 @@ def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame
 def piece_encoding_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its token count and digests of its piece ids and of the text decoded from them."""
     codec = piece_codec.load_codec(spark, tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    coded = piece_codec.decode(piece_codec.encode(read(spark, source_dir, "documents"), codec), codec)
+    coded = piece_codec.encode_and_decode(read(spark, source_dir, "documents"), codec)
     return coded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -162,3 +162,18 @@ def decode(encoded: DataFrame, codec: Broadcast) -> DataFrame:
             yield batch.map(codec.value.decode)
 
     return encoded.withColumn("decoded", decoded(F.coalesce("ids", F.lit(b""))))
+
+
+def encode_and_decode(documents: DataFrame, codec: Broadcast, text: str = "text") -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded``, as ``encode`` and then ``decode`` give them.
+
+    One Python worker per task does both, so each task holds one codec instead of two.
+    """
+
+    @F.pandas_udf("ids binary, decoded string")
+    def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            ids = batch.map(codec.value.encode)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(codec.value.decode)})
+
+    return documents.select("doc_id", coded(F.coalesce(F.col(text), F.lit(""))).alias("_coded")).select("doc_id", "_coded.*")
