@@ -43,8 +43,8 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens``, and ``n_chars`` of the text decoded from the ids."""
     codec = piece_codec.load_codec(spark, jobs.tokenizer_file("piece_bpe_32k.model"))
-    coded = piece_codec.decode(piece_codec.encode(docs, codec).withColumn("n_tokens", F.expr("octet_length(ids) div 4")), codec)
-    return coded.select("doc_id", "ids", "n_tokens", F.length("decoded").alias("n_chars"))
+    return piece_codec.encode_and_decode(docs, codec).select(
+        "doc_id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.length("decoded").alias("n_chars"))
 
 
 STAGES = [
