@@ -32,7 +32,7 @@ PARTITIONS = 8
 MIN_TEXTS = 3
 VOCABULARY = 1 << 16
 PENALTY = 0.0004
-THRESHOLD = 0.35
+THRESHOLD = 0.2
 
 
 def with_words(documents: DataFrame) -> DataFrame:
