@@ -1,9 +1,11 @@
-"""Removal of passages that repeat across or within documents, by hashing their units.
+"""Removal of passages that repeat across or within documents, by hashing lines and word windows.
 
-Texts are cut into units at line ends and at the punctuation that ends a clause, so a passage has the
-same units wherever in a line it was pasted. Units are normalised and hashed. The first occurrence of
-a digest, by document id and position, stays; later ones are repeats. Repeats that follow each other
-form a passage, and passages with enough words are removed. Original offsets are kept throughout.
+Two kinds of units are hashed. Whole lines find repeated boilerplate of any length. Windows of ten
+words find passages pasted anywhere in a line; of each ten neighbouring windows the one with the
+smallest hash is taken, so two texts that share 19 words in a row share a window, too. The first
+occurrence of a digest, by document id and position, stays; later ones are repeats. Windows that
+repeat the same place in a row form a passage, which is extended word by word at both ends as long as
+it agrees with its first occurrence. Original offsets are kept throughout.
 """
 
 from __future__ import annotations
@@ -11,57 +13,159 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-UNITS = re.compile(r"[^\n.,;:!?。，；：！？]+")
-# Shorter units recur by chance and tell nothing.
-UNIT_WORDS = 4
-# Words that the repeated units of a passage hold at least.
+from churnlens.operators.joins import materialize
+
+GAPS = re.compile(r"([\s.,;:!?。，；：！？]+)")
+# Words in a window, and windows of which one is taken. Neighbours taken then leave no word between them.
+WINDOW = 10
+FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 2**64) for k in range(WINDOW)], dtype=np.uint64)
+# Words that a passage inside a line holds at least; shorter ones recur by chance. Whole lines have no minimum.
 PASSAGE_WORDS = 20
 
 
+def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Hash, start and end of each word, and the gaps before, between and after the words."""
+    parts = GAPS.split(text)
+    ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))[::2]
+    words, gaps = parts[::2], ["", *parts[1::2], ""]
+    first, last = int(not words[0]), len(words) - int(not words[-1])
+    words, ends, gaps = words[first:last], ends[first:last], gaps[first:last + 1]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.lower, words)), np.uint64, len(words))
+    return hashes, ends - np.fromiter(map(len, words), np.int64, len(words)), ends, gaps
+
+
+def _windows(hashes: np.ndarray) -> np.ndarray:
+    """A hash for each window of words."""
+    n = len(hashes) - WINDOW + 1
+    mixed = sum(hashes[k:k + n] * FACTORS[k] for k in range(WINDOW))
+    return (mixed ^ (mixed >> np.uint64(32))) * FACTORS[0]
+
+
 def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    digest = xxhash.xxh3_64_intdigest
+    columns = ["doc_id", "at", "words", "start", "end", "digest"]
     for batch in batches:
-        rows = []
+        found, size = [], 0
         for doc_id, text in zip(batch.doc_id, batch.text):
-            n = 0
-            for unit in UNITS.finditer(text):
-                words = unit[0].lower().split()
-                if len(words) >= UNIT_WORDS:
-                    rows.append((doc_id, n, unit.start(), unit.end(), len(words), digest(" ".join(words)) - 2**63))
-                    n += 1
-            if len(rows) > 200_000:
-                yield pd.DataFrame(rows, columns=["doc_id", "unit", "start", "end", "words", "digest"])
-                rows = []
-        yield pd.DataFrame(rows, columns=["doc_id", "unit", "start", "end", "words", "digest"])
+            hashes, starts, ends, gaps = _words(text)
+            n = len(hashes)
+            if not n:
+                continue
+            lines = [0, *(i for i in range(1, n) if "\n" in gaps[i]), n]
+            rows = []
+            for a, b in zip(lines, lines[1:]):
+                before, after = gaps[a], gaps[b].partition("\n")[0]
+                rows.append((a, b - a, starts[a] - len(before.rpartition("\n")[2]), ends[b - 1] + len(after),
+                             xxhash.xxh3_64_intdigest(hashes[a:b].tobytes()) - 2**63))
+            found.append((doc_id, *map(np.array, zip(*rows))))
+            if n >= WINDOW:
+                marks = _windows(hashes)
+                span = min(WINDOW, len(marks))
+                least = np.lib.stride_tricks.sliding_window_view(marks, span).argmin(axis=1)
+                at = np.unique(least + np.arange(len(least)))
+                found.append((doc_id, at, np.full(len(at), -WINDOW), starts[at], ends[at + WINDOW - 1], marks[at].view(np.int64)))
+            size += n
+            if size > 1_000_000:
+                yield _table(found, columns)
+                found, size = [], 0
+        yield _table(found, columns)
+
+
+def _table(found: list[tuple], columns: list[str]) -> pd.DataFrame:
+    """One row per item of the arrays; each tuple is a document id and its arrays."""
+    if not found:
+        return pd.DataFrame({c: np.array([], np.int64) for c in columns})
+    ids = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
+    return pd.DataFrame(dict(zip(columns, [ids, *(np.concatenate(c) for c in list(zip(*found))[1:])])))
+
+
+def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The words next to the asked places of each document, the nearest first."""
+    for batch in batches:
+        rows = []
+        for doc_id, text, places in zip(batch.doc_id, batch.text, batch.places):
+            hashes, starts, ends, _ = _words(text)
+            hashes = hashes.view(np.int64)
+            for place in places:
+                a, b = place["at"], place["to"]
+                left, right = slice(max(a - WINDOW, 0), a), slice(b, b + WINDOW)
+                rows.append((doc_id, a, b, hashes[left][::-1], starts[left][::-1], hashes[right], ends[right]))
+        yield pd.DataFrame(rows, columns=["near_id", "near_at", "near_to", "before", "starts", "after", "ends"])
+
+
+def _agreeing(own: str, other: str) -> Column:
+    """Number of leading items that two arrays share."""
+    differs = F.array_position(F.zip_with(own, other, lambda a, b: ~F.coalesce(a == b, F.lit(False))), True)
+    return F.when(differs == 0, F.size(own)).otherwise(differs - 1).cast("int")
+
+
+def _extended(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """``passages`` with the words at both ends that agree with the first occurrence."""
+    asked = (passages.select("doc_id", "at", "to")
+             .union(passages.select("first_doc_id", F.col("at") + F.col("shift"), F.col("to") + F.col("shift"))).distinct()
+             .groupBy(F.col("doc_id").alias("asked_id")).agg(F.collect_list(F.struct("at", "to")).alias("places")))
+    near = materialize(texts.join(asked, F.col("doc_id") == F.col("asked_id")).select("doc_id", "text", "places").mapInPandas(
+        _surroundings, "near_id long, near_at int, near_to int, before array<long>, starts array<int>, after array<long>, ends array<int>"))
+    first = near.select(*(F.col(c).alias(f"first_{c}") for c in ("near_id", "near_at", "near_to", "before", "after")))
+    both = (passages.join(near, (F.col("doc_id") == F.col("near_id")) & (F.col("at") == F.col("near_at")) & (F.col("to") == F.col("near_to")))
+            .join(first, (F.col("first_doc_id") == F.col("first_near_id")) & (F.col("at") + F.col("shift") == F.col("first_near_at"))
+                  & (F.col("to") + F.col("shift") == F.col("first_near_to"))))
+    # Within a document, a passage must not grow into its own first occurrence.
+    room = F.when(F.col("doc_id") == F.col("first_doc_id"), F.greatest(F.col("at") - F.col("to") - F.col("shift"), F.lit(0))).otherwise(WINDOW)
+    return (both.withColumn("left", F.least(_agreeing("before", "first_before"), room)).withColumn("right", _agreeing("after", "first_after"))
+            .select("doc_id", (F.col("at") - F.col("left")).alias("at"), (F.col("to") + F.col("right")).alias("to"),
+                    F.coalesce(F.get("starts", F.col("left") - 1), "start").alias("start"),
+                    F.coalesce(F.get("ends", F.col("right") - 1), "end").alias("end"), "first_doc_id"))
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """Spans of a document that overlap or touch, as one."""
+    ordered = Window.partitionBy("doc_id").orderBy("at", "to")
+    apart = F.coalesce(F.col("at") > F.max("to").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    return (spans.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(ordered))
+            .groupBy("doc_id", "span")
+            .agg(F.min("at").alias("at"), F.max("to").alias("to"), F.min("start").alias("start"), F.max("end").alias("end"),
+                 F.min_by("first_doc_id", F.struct("at", "to")).alias("first_doc_id")).drop("span"))
 
 
 def repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS, text: str = "text") -> DataFrame:
     """Passages to remove: ``doc_id``, ``start`` and ``end`` (code points, end exclusive), ``words`` and
-    ``first_doc_id``, the document in which the passage's first unit stays.
+    ``first_doc_id``, the document in which the passage's first words stay.
 
-    * Case and white space inside a unit do not count.
-    * Units of fewer than four words are ignored: they neither make nor break a passage.
+    * Whole lines count whatever their length; parts of lines from ``passage_words`` words on (19 at least).
+    * Case, white space and the punctuation between clauses do not count.
     * Of repeats in one document the first stays, too. Documents without repeats have no rows.
     * Null texts count as empty, and rows without ``doc_id`` are left out. Rows that repeat a
       ``doc_id`` are one document.
     """
     texts = documents.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
-    units = texts.mapInPandas(_units, "doc_id long, unit int, start int, end int, words int, digest long")
-    place = F.struct("doc_id", "unit", "start")
+    # Windows have a negative number of words, which tells them from lines.
+    units = texts.mapInPandas(_units, "doc_id long, at int, words int, start int, end int, digest long")
+    place = F.struct("doc_id", "at")
     firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    repeats = units.join(firsts, "digest").where(place > F.col("first"))
-    # Consecutive units differ from their rank among the document's repeats by the same number.
-    ordered = Window.partitionBy("doc_id").orderBy("unit", "start")
-    return (repeats.withColumn("passage", F.col("unit") - F.dense_rank().over(ordered))
-            .groupBy("doc_id", "passage")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.min_by(F.col("first.doc_id"), "unit").alias("first_doc_id"))
-            .where(F.col("words") >= passage_words).drop("passage"))
+    overlaps = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("at") < F.col("first.at") + F.abs("words"))
+    repeats = materialize(
+        units.join(firsts, "digest").where((place > F.col("first")) & ~overlaps)
+        .select("doc_id", "at", (F.col("at") + F.abs("words")).alias("to"), "start", "end", (F.col("words") > 0).alias("line"),
+                F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("at")).alias("shift")))
+
+    ordered = Window.partitionBy("doc_id").orderBy("at")
+    follows = ((F.lag("first_doc_id").over(ordered) == F.col("first_doc_id")) & (F.lag("shift").over(ordered) == F.col("shift"))
+               & (F.lag("to").over(ordered) >= F.col("at")))
+    passages = materialize(
+        repeats.where("NOT line").withColumn("starts", F.when(follows, 0).otherwise(1))
+        .withColumn("passage", F.sum("starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "passage", "first_doc_id", "shift")
+        .agg(F.min("at").alias("at"), F.max("to").alias("to"), F.min("start").alias("start"), F.max("end").alias("end")))
+    inside = _joined(_extended(texts, passages)).where(F.col("to") - F.col("at") >= passage_words)
+    lines = repeats.where("line").select("doc_id", "at", "to", "start", "end", "first_doc_id")
+    return (_joined(inside.unionByName(lines))
+            .select("doc_id", "start", "end", (F.col("to") - F.col("at")).cast("long").alias("words"), "first_doc_id"))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame, text: str = "text") -> DataFrame:

@@ -96,6 +96,12 @@ def test_pasted_passage_is_removed_where_it_comes_later(spark):
     assert cut[2] == texts[2][:rows[0].start] + texts[2][rows[0].end:]
 
 
+def test_short_lines_are_removed_where_they_come_later(spark):
+    texts = {1: "One line.\nAll rights reserved.\nx", 2: "Other\nall rights  reserved.\nend", 3: "all rights reserved here"}
+    rows = substring_dedup.repeated_passages(table(spark, texts)).collect()
+    assert [(r.doc_id, texts[2][r.start:r.end], r.words, r.first_doc_id) for r in rows] == [(2, "all rights  reserved.", 3, 1)]
+
+
 @pytest.mark.parametrize("replaced,found", [((), True), ((10,), True), ((4, 20), True), (tuple(range(0, 40, 3)), False)])
 def test_leaks_are_found_although_words_are_replaced(spark, replaced, found):
     item = words(7, 40)
