@@ -102,6 +102,19 @@ def test_short_lines_are_removed_where_they_come_later(spark):
     assert [(r.doc_id, texts[2][r.start:r.end], r.words, r.first_doc_id) for r in rows] == [(2, "all rights  reserved.", 3, 1)]
 
 
+@pytest.mark.parametrize("mark", [" ", ", "])
+def test_passages_inside_lines_are_found_whole(spark, mark):
+    texts, pasted = {}, {}
+    for i, n in enumerate([20, 21, 25, 33, 60, 150]):
+        passage = mark.join(words(100 + i, n))
+        texts[2 * i] = " ".join(words(200 + i, 7)) + " " + passage + " " + " ".join(words(300 + i, 7))
+        texts[2 * i + 1] = " ".join(words(400 + i, 12)) + " " + passage + " " + " ".join(words(500 + i, 3))
+        pasted[2 * i + 1] = (passage, n, 2 * i)
+    texts[90] = " ".join(["again"] * 50)
+    rows = substring_dedup.repeated_passages(table(spark, texts)).collect()
+    assert {r.doc_id: (texts[r.doc_id][r.start:r.end], r.words, r.first_doc_id) for r in rows} == pasted | {90: (" ".join(["again"] * 40), 40, 90)}
+
+
 @pytest.mark.parametrize("replaced,found", [((), True), ((10,), True), ((4, 20), True), (tuple(range(0, 40, 3)), False)])
 def test_leaks_are_found_although_words_are_replaced(spark, replaced, found):
     item = words(7, 40)
