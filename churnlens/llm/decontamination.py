@@ -13,14 +13,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Offsets that must agree. One replaced word leaves one of the masks intact in each window.
 SEEDS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 4, 6, 7))
 SPAN = 8
-# Share of a benchmark text's tokens that must agree where it overlaps the document.
+# Share of a benchmark text's tokens that suffices, however short the text is.
 MIN_AGREEMENT = 0.8
+# Tokens of a benchmark text that suffice, however long the text is.
+MIN_WORDS = 10
+# A stretch consists of windows of so many tokens, of which so many agree.
+STRETCH, STRETCH_AGREES = 10, 8
+# Stretches belong together if their shifts differ by so many tokens at most.
+NEAR_SHIFTS = 10
 # Seed hashes of the benchmark in one broadcast block, about 20 bytes each.
 BLOCK_HASHES = 500_000
 
@@ -38,12 +44,24 @@ def seed_windows(texts: DataFrame, key: str, hashes: str) -> DataFrame:
     return texts.select(key, hashes, F.explode(starts).alias("at")).select(key, "at", F.explode(F.array(*marks)).alias("seed"))
 
 
+def stretches(agrees: Column) -> Column:
+    """Positions of the true items of ``agrees`` that lie in windows where most items are true."""
+    def held(flags: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(flags) - 1)
+        dense = F.filter(places, lambda s: F.size(F.filter(F.slice(flags, s + 1, F.lit(STRETCH)), lambda x: x)) >= STRETCH_AGREES)
+        inside = F.flatten(F.transform(dense, lambda s: F.sequence(s, F.least(s + STRETCH, F.size(flags)) - 1)))
+        return F.filter(F.array_distinct(inside), lambda k: F.get(flags, k))
+
+    return F.get(F.transform(F.array(agrees), held), F.lit(0))  # computes ``agrees`` once
+
+
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_agreement: float = MIN_AGREEMENT,
-                           block_hashes: int = BLOCK_HASHES) -> DataFrame:
-    """Documents that hold a benchmark text: ``doc_id``, ``item_id`` and ``agreement`` (0 to 1).
+                           min_words: int = MIN_WORDS, block_hashes: int = BLOCK_HASHES) -> DataFrame:
+    """Documents that hold a benchmark text or a part of it: ``doc_id``, ``item_id`` and ``agreement``,
+    the share of the text's words that the document holds (0 to 1).
 
-    A text counts as held if at least ``min_agreement`` of its words stand in the document in the same
-    places relative to each other; replaced words lower the share, inserted or dropped ones split it.
+    A text counts as held if at least ``min_agreement`` of its words, or ``min_words`` of them, stand in
+    the document in the same order. Single words may be replaced, inserted or dropped.
 
     * Clean documents have no rows; a document with several benchmark texts has a row for each.
     * Case, punctuation and white space do not count. Null texts count as empty.
@@ -62,10 +80,19 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_agree
     # Only documents with a hit are read again, to lay the whole benchmark text over them.
     hits = (hits.select(F.col("doc_id").alias("hit_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
             .distinct())
-    agreeing = F.size(F.filter(F.sequence(F.lit(0), F.size("item_hashes") - 1),
-                               lambda k: F.get("hashes", k + F.col("shift")) == F.get("item_hashes", k)))
+    agrees = F.transform(F.sequence(F.lit(0), F.size("item_hashes") - 1),
+                         lambda k: F.coalesce(F.get("hashes", k + F.col("shift")) == F.get("item_hashes", k), F.lit(False)))
     placed = hits.join(items.withColumnRenamed("item_id", "id"), F.col("item_id").eqNullSafe(F.col("id")))
-    return (texts.join(placed, F.col("doc_id").eqNullSafe(F.col("hit_id")))
-            .select("doc_id", "item_id", (agreeing / F.size("item_hashes")).alias("agreement"))
-            .groupBy("doc_id", "item_id").agg(F.max("agreement").alias("agreement"))
-            .where(F.col("agreement") >= min_agreement))
+    laid = (texts.join(placed, F.col("doc_id").eqNullSafe(F.col("hit_id")))
+            .select("doc_id", "item_id", "shift", F.size("item_hashes").alias("size"), agrees.alias("agrees"))
+            .select("doc_id", "item_id", "shift", "size", F.size(F.filter("agrees", lambda x: x)).alias("agreeing"),
+                    stretches(F.col("agrees")).alias("held")))
+    ordered = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    apart = F.when(F.col("shift") - F.lag("shift").over(ordered) <= NEAR_SHIFTS, 0).otherwise(1)
+    words = F.greatest(F.max("agreeing_alone"), F.size(F.array_distinct(F.flatten(F.collect_list("held")))))
+    return (laid.withColumn("agreeing_alone", F.when(F.col("agreeing") >= min_agreement * F.col("size"), F.col("agreeing")))
+            .where("agreeing_alone IS NOT NULL OR size(held) > 0")
+            .withColumn("apart", apart).withColumn("place", F.sum("apart").over(ordered))
+            .groupBy("doc_id", "item_id", "place", "size").agg(words.alias("words"))
+            .where((F.col("words") >= min_words) | (F.col("words") >= min_agreement * F.col("size")))
+            .groupBy("doc_id", "item_id").agg(F.max(F.col("words") / F.col("size")).alias("agreement")))

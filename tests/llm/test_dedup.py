@@ -125,6 +125,15 @@ def test_leaks_are_found_although_words_are_replaced(spark, replaced, found):
     assert [(r.doc_id, r.item_id) for r in got] == ([(1, 5)] if found else [])
 
 
+def test_partial_and_shifted_leaks_are_found(spark):
+    item = words(7, 40)
+    leaks = {1: item[:30], 2: [*item[:19], "inserted", *item[19:]], 3: item[:20] + item[21:], 4: item[5:12], 5: item[:9] + ["more"] + item[9:18]}
+    docs = table(spark, {i: " ".join([*words(20 + i, 30), *leak, *words(30 + i, 30)]) for i, leak in leaks.items()})
+    bench = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.agreement for r in decontamination.contaminated_documents(docs, bench).collect()}
+    assert got == {1: 30 / 40, 2: 1.0, 3: 39 / 40, 5: 18 / 40}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, {1: "a"}).limit(0)
     assert exact_dedup.exact_duplicates(none).isEmpty()
