@@ -18,29 +18,57 @@ from pyspark.sql import functions as F
 NGRAMS = (3, 4, 5)
 FEATURES = 1 << 16
 
-# Invented URLs under reserved names: what a crawl should skip, and what it should keep.
-BLOCKED_URLS = (
-    "http://casino-royal.example/slots/win", "http://online-casino.example/bonus", "http://best-bets.example/odds",
-    "http://free-bets.example/sports", "http://bet-now.example/live", "http://poker-win.example/tables",
-    "http://cheap-pills.example/order", "http://pills-online.example/buy", "http://cheap-meds.example/viagra",
-    "http://discount-pharmacy.example/pills", "http://adult-chat.example/cams", "http://xxx-adult.example/videos",
-    "http://adult-x.example/free", "http://hot-adult.example/dating", "http://spam-links.example/out",
-    "http://link-farm.example/more", "http://spam-farm.example/seo", "http://seo-spam.example/backlinks",
-    "http://ads-track.example/click", "http://track-ads.example/pixel", "http://ad-click.example/banner",
-    "http://popup-ads.example/track", "http://win-prize.example/claim", "http://free-prize.example/winner",
-    "http://casino-win.example/play", "http://fast-loans.example/cash", "http://cheap-replica.example/watches",
-)
-KEPT_URLS = (
-    "http://www.city-library.example/en/books", "http://news.morning-post.example/2021/05/story", "http://blog.gardening.example/roses",
-    "http://www.university.example/physics/lecture-3", "http://docs.toolbox.example/manual/install", "http://museum.example/es/arte",
-    "http://weather.example/forecast", "http://www.recipes.example/fr/tarte", "http://forum.bikes.example/thread/812",
-    "http://history-society.example/de/archiv", "http://science.example/articles/42.html", "http://m.travel-notes.example/en/lisbon",
-    "http://blog.theatre.example/reviews", "http://school.example/homework/maths", "http://health-institute.example/advice",
-    "http://www.parliament.example/debates/19", "http://music-theory.example/lessons", "http://birds.example/species/heron",
-    "http://www.harbour.example/timetable", "http://novels.example/en/chapter/7", "http://astronomy.example/moons",
-    "http://local-news.example/council", "http://www.carpentry.example/joints", "http://rivers.example/de/map",
-    "http://blog.translation.example/es/guia", "http://chess.example/openings", "http://the-other-theory.example/en/671",
-)
+# Invented URLs under the reserved name "example": what a crawl should skip, and what it should keep.
+BLOCKED_URLS = tuple(f"http://{name}" for name in """
+    casino-royal.example/slots online-casino.example/bonus www.casinoking.example/play m.lucky-casino.example/en/12 vegascasino.example/
+    best-bets.example/odds www.betnow.example/live bets-today.example/football m.sportsbets.example/en/88 bet-master.example/tips
+    poker-room.example/tables blog.pokerstar-win.example/a big-win.example/jackpot www.win-cash.example/now slots-win.example/spin
+    jackpot-city.example/en/5 freespins.example/slots roulette-online.example/play free-prize.example/winner free-gift.example/claim
+    www.free-iphone.example/win get-free-cash.example/en/3 free-money.example/now m.free-coins.example/get
+    discount-pharmacy.example/pills pills-online.example/buy www.diet-pills.example/order m.pillshop.example/en/41 blue-pills.example/sale
+    cheap-meds.example/viagra cheap-viagra.example/order www.cheap-replica.example/watches cheap-followers.example/buy m.cheapcialis.example/en/7
+    adult-chat.example/cams www.adultvideos.example/hd hot-adult.example/dating m.adult-dating.example/en/9 blog.adult-cams.example/live
+    xxx-tube.example/videos www.sexcams.example/live porn-hd.example/free m.nude-girls.example/pics escort-girls.example/city
+    spam-links.example/out www.spamhost.example/a bulk-spam.example/mail m.seo-spam.example/en/4 spam-blog.example/post
+    link-farm.example/more www.content-farm.example/seo clickfarm.example/likes m.like-farm.example/en/2 buy-backlinks.example/seo
+    ad-click.example/banner www.popup-ads.example/show ads-server.example/pixel m.adsnetwork.example/en/6 best-ads.example/click
+    click-track.example/out www.tracker-pixel.example/t usertrack.example/id m.track-visits.example/en/1 banner-track.example/b
+    fast-loans.example/cash payday-loan.example/apply www.crypto-doubler.example/invest forex-profit.example/signals hacked-keys.example/crack
+    casinoplay.example/en/31 m.grand-casino.example/en/64 mobile-casino.example/slots slotsmania.example/spin www.betting-odds.example/live
+    livebets.example/en/27 m.bets-online.example/en/90 free-slots.example/en/18 free-spins.example/bonus jackpot-slots.example/play
+    www.winbig.example/en/52 cash-prize.example/claim pills-shop.example/en/73 buy-pills.example/order cheap-drugs.example/en/20
+    cheapmeds.example/sale viagra-online.example/buy replica-bags.example/sale www.adult-videos.example/en/36 adultcams.example/live
+    sex-chat.example/en/45 xxx-videos.example/hd porn-tube.example/en/81 nude-cams.example/live dating-girls.example/en/29
+    spammer.example/en/11 seo-links.example/out backlinks-farm.example/en/70 linkspam.example/post www.ad-banner.example/click
+    popads.example/en/58 adserver.example/banner ads-click.example/en/16 pixel-track.example/t click-tracker.example/en/92
+    payday-cash.example/apply loans-online.example/en/24 crypto-profit.example/invest forex-cash.example/en/38 cracked-keys.example/free
+""".split())
+KEPT_URLS = tuple(f"http://{name}" for name in """
+    www.city-library.example/en/books news.morning-post.example/2021/05/story blog.gardening.example/roses university.example/physics/lecture-3
+    docs.toolbox.example/manual/install museum.example/es/arte weather.example/forecast www.recipes.example/fr/tarte
+    forum.bikes.example/thread/812 history-society.example/de/archiv science.example/articles/42.html m.travel-notes.example/en/lisbon
+    blog.theatre.example/reviews school.example/homework/maths health-institute.example/advice www.parliament.example/debates/19
+    music-theory.example/lessons birds.example/species/heron www.harbour.example/timetable novels.example/en/chapter/7
+    astronomy.example/moons local-news.example/council www.carpentry.example/joints rivers.example/de/map
+    blog.translation.example/es/guia chess.example/openings m.the-other-theory.example/en/671 www.northern-trains.example/en/88
+    m.weather-station.example/en/41 blog.the-baker.example/bread gardeners-club.example/en/12 www.stonebridge.example/history
+    m.lighthouse.example/en/9 oceans.example/currents www.thermal-physics.example/en/5 forestry.example/oak m.farmers-market.example/en/3
+    www.winter-sports.example/ski windmills.example/en/2 freedom-of-press.example/report www.trackandfield.example/results
+    railway-tracks.example/gauge adult-education.example/courses www.pharmacy-school.example/en/6 betterhomes.example/insulation
+    alphabet.example/letters www.roads.example/maps threads.example/weaving m.clinic.example/en/4 linked-data.example/spec
+    blog.mathematics.example/en/7 www.geography.example/en/1 pottery.example/glaze m.orchestra.example/tickets heritage.example/castles
+    www.court-records.example/de/2020 language-learning.example/fr/verbes m.another-thing.example/en/8 software.example/download
+    www.cycling-club.example/routes poems.example/es/1 m.volcanoes.example/en/33 textiles.example/wool www.free-software.example/licence
+    cinema.example/programme m.fisheries.example/en/17 www.bridges.example/design statistics.example/tables blog.kitchen.example/soup
+    m.theorem.example/en/52 www.thethird.example/en/64 then-and-there.example/en/31 m.north-theatre.example/en/27 blog.thinking.example/en/90
+    m.method.example/en/18 www.weathered.example/en/73 thesis.example/en/20 m.authors.example/en/36 rather-other.example/en/45
+    www.monthly.example/en/81 m.earthworks.example/en/29 nation-and-station.example/en/11 education.example/en/70 www.tradition.example/en/58
+    m.birth-and-health.example/en/16 motherland.example/en/92 www.fathers.example/en/24 m.athletics.example/en/38 leather-work.example/en/66
+    www.observatory.example/stars hospital.example/visitors m.archaeology.example/en/13 parks.example/trails www.engineering.example/bridges
+    library-of-maps.example/en/55 m.philosophy.example/en/47 grammar.example/verbs www.choir.example/concerts townhall.example/meetings
+    m.botany.example/en/77 www.insurance-guide.example/claims bakery.example/menu m.economics.example/en/84 www.railways.example/tickets
+    kindergarten.example/songs m.geology.example/en/69 www.newspaper.example/archive sailing.example/knots publisher.example/novels
+""".split())
 
 
 def labelled_urls(like: DataFrame) -> DataFrame:
@@ -71,7 +99,7 @@ def train(labelled: DataFrame) -> PipelineModel:
     return Pipeline(stages=[
         _ngrams(), HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="blocked", probabilityCol="_probability",
-                           rawPredictionCol="_raw", predictionCol="_prediction", regParam=0.05, maxIter=50,
+                           rawPredictionCol="_raw", predictionCol="_prediction", regParam=0.002, maxIter=50,
                            standardization=False),
     ]).fit(rows)
 
