@@ -1,7 +1,7 @@
 """The corpus jobs: each applies one operator, with production settings, to a whole table.
 
 ``source_dir`` holds ``documents.parquet``, ``pages.parquet``, ``benchmark.parquet``,
-``labels.parquet`` and ``conversations.parquet``. Jobs that need a tokenizer take its folder, which
+``labels.parquet``, ``conversations.parquet`` and ``embeddings.parquet``. Jobs that need a tokenizer take its folder, which
 defaults to the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import (
-    chat_format, decontamination, exact_dedup, ngram_join, piece_codec, secret_scan, substring_dedup, token_counts,
-    toxicity, url_filter,
+    chat_format, decontamination, exact_dedup, fill_in_middle, ngram_join, periodic_runs, piece_codec, secret_scan,
+    substring_dedup, token_counts, toxicity, url_filter, vector_search,
 )
 
 # Context length that documents are checked against.
@@ -108,3 +108,37 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return parsed.select(F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
                          F.sha2(lines, 256).alias("turns_sha256"), F.length(loss).cast("long").alias("loss_chars"),
                          F.sha2(loss, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document, its periodic runs: their number, the one with the most copies, and digests of all
+    runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(documents)
+    # Copies are compared as exact fractions; of equals, the first stays.
+    most = lambda best, r: F.when(best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best)
+    best = F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), most)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+# Every so many vectors, one is searched for.
+QUERY_STEP = 50
+RESULTS = 5
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner product, in whole numbers."""
+    vectors = vector_search.quantized(read(spark, source_dir, "embeddings"))
+    found = vector_search.largest_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), RESULTS)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def fill_in_middle_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how it is cut for fill-in-middle training, with digests of the output and of the text
+    rebuilt from it."""
+    moved = fill_in_middle.fill_in_middle(read(spark, source_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"))
