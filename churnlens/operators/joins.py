@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.session import checkpoint_root
+from churnlens.session import checkpoint_root, fresh_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -23,6 +23,17 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written as Parquet to the shared work folder and read from there.
+
+    Unlike a checkpoint, the table takes little room, is read column by column, and has a known size by
+    which Spark plans joins.
+    """
+    path = fresh_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate (a global ``agg``) to every row.
 
