@@ -16,9 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.joins import stored
+
 # Offsets that must agree. One replaced word leaves one of the masks intact in each window.
 SEEDS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 4, 6, 7))
 SPAN = 8
+# Benchmark texts shorter than the masks are found word for word, from this many words on.
+SHORTEST = 4
 # Share of a benchmark text's tokens that suffices, however short the text is.
 MIN_AGREEMENT = 0.8
 # Tokens of a benchmark text that suffice, however long the text is.
@@ -44,6 +48,14 @@ def seed_windows(texts: DataFrame, key: str, hashes: str) -> DataFrame:
     return texts.select(key, hashes, F.explode(starts).alias("at")).select(key, "at", F.explode(F.array(*marks)).alias("seed"))
 
 
+def short_windows(texts: DataFrame, key: str, hashes: str, sizes: list[int]) -> DataFrame:
+    """Like ``seed_windows``, but with one hash for all words of each window of these ``sizes``."""
+    starts = F.sequence(F.lit(0), F.size(hashes) - 1)
+    marks = [F.when(F.col("at") + n <= F.size(hashes), F.xxhash64(F.lit(-n), *(F.get(hashes, F.col("at") + k) for k in range(n)))) for n in sizes]
+    return (texts.where(F.size(hashes) > 0).select(key, hashes, F.explode(starts).alias("at"))
+            .select(key, "at", F.explode(F.array_compact(F.array(*marks))).alias("seed")))
+
+
 def stretches(agrees: Column) -> Column:
     """Positions of the true items of ``agrees`` that lie in windows where most items are true."""
     def held(flags: Column) -> Column:
@@ -65,14 +77,24 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_agree
 
     * Clean documents have no rows; a document with several benchmark texts has a row for each.
     * Case, punctuation and white space do not count. Null texts count as empty.
-    * Benchmark texts of fewer words than the seeds span cannot be told from chance and match nothing.
+    * Benchmark texts of four to seven words must stand in the document word for word. Shorter ones cannot
+      be told from chance and match nothing.
     * Rows that repeat a ``doc_id`` or an ``item_id`` give one row with the best agreement.
     """
     items = (benchmark.select("item_id", token_hashes(F.col("text")).alias("item_hashes"))
-             .where(F.size("item_hashes") >= SPAN).distinct())
-    seeds = seed_windows(items, "item_id", "item_hashes").withColumnRenamed("at", "item_at")
+             .where(F.size("item_hashes") >= SHORTEST).distinct())
+    seeds = seed_windows(items, "item_id", "item_hashes")
     texts = documents.select("doc_id", token_hashes(F.col("text")).alias("hashes"))
     windows = seed_windows(texts, "doc_id", "hashes")
+    short = items.where(F.size("item_hashes") < SPAN)
+    sizes = sorted(r[0] for r in short.select(F.size("item_hashes")).distinct().collect())
+    if sizes:  # at most SPAN - SHORTEST sizes
+        whole = F.xxhash64(F.lit(0), "item_hashes")
+        for n in sizes:
+            whole = F.when(F.size("item_hashes") == n, F.xxhash64(F.lit(-n), *(F.get("item_hashes", F.lit(k)) for k in range(n)))).otherwise(whole)
+        seeds = seeds.unionByName(short.select("item_id", F.lit(0).alias("at"), whole.alias("seed")))
+        windows = windows.unionByName(short_windows(texts, "doc_id", "hashes", sizes))
+    seeds = seeds.withColumnRenamed("at", "item_at")
     blocks = 1 + seeds.count() // block_hashes
     hits = reduce(DataFrame.unionByName, (
         windows.join(F.broadcast(seeds.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)), "seed")
@@ -92,7 +114,17 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_agree
     words = F.greatest(F.max("agreeing_alone"), F.size(F.array_distinct(F.flatten(F.collect_list("held")))))
     return (laid.withColumn("agreeing_alone", F.when(F.col("agreeing") >= min_agreement * F.col("size"), F.col("agreeing")))
             .where("agreeing_alone IS NOT NULL OR size(held) > 0")
+            .where((F.col("size") >= SPAN) | (F.col("agreeing") == F.col("size")))
             .withColumn("apart", apart).withColumn("place", F.sum("apart").over(ordered))
             .groupBy("doc_id", "item_id", "place", "size").agg(words.alias("words"))
             .where((F.col("words") >= min_words) | (F.col("words") >= min_agreement * F.col("size")))
             .groupBy("doc_id", "item_id").agg(F.max(F.col("words") / F.col("size")).alias("agreement")))
+
+
+def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that hold no benchmark text, as they are."""
+    # A row is known by its id and its text, so that rows that share an id are judged apart.
+    key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark"))
+    keyed = documents.select(F.struct("*").alias("row"), key.alias("doc_id"), "text")
+    leaked = stored(contaminated_documents(keyed, benchmark).select(F.col("doc_id").alias("leaked")).distinct())
+    return keyed.join(leaked, F.col("doc_id") == F.col("leaked"), "left_anti").select("row.*")

@@ -1,10 +1,11 @@
 """Exact dedup of documents through sharded cuckoo-filter indexes.
 
-Each document becomes a content key: the SHA-256 and the byte length of its text. Keys are first
+Each document becomes a content key: the SHA-256 and the byte length of its text. The key stands for
+the text, which is itself not compared. Keys are first
 condensed within each Arrow batch, so a text that a third of all rows share leaves a batch as one
 row. Condensed keys are then dealt by digest to index shards. A shard holds 16-bit fingerprints in a
 cuckoo filter, and next to each fingerprint the content record it stands for. A missing fingerprint
-proves a text new; a hit counts only if the record's full key is equal. A filter that overflows is
+proves a text new; a hit counts only if the record's full digest is equal. A filter that overflows is
 rebuilt at twice the size from its records.
 """
 
@@ -17,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.operators.joins import stored
+
 SLOTS = 4
 MAX_MOVES = 200
 SHARD_SCHEMA = "sha binary, n_bytes long, keep_id long, group_size long"
@@ -170,3 +173,24 @@ def exact_duplicates(documents: DataFrame, withdrawn: DataFrame | None = None, t
             .select("doc_id", "keep_id", F.coalesce("group_size", F.lit(0)).cast("long").alias("group_size"),
                     (F.col("live_sha").isNotNull() & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
                     F.lower(F.hex("sha")).alias("text_sha256")))
+
+
+def one_of_each_text(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``documents`` that stay: of equal texts, one row with the largest ``doc_id``.
+
+    The rules of ``exact_duplicates`` hold. Rows that repeat both id and text become one; other columns are
+    then those of any of them.
+    """
+    sha = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    keyed = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), sha.alias("sha"))
+    # Only copies are listed, so most documents pass without a shuffle as long as the list is short.
+    copies = exact_duplicates(documents, text=text).where("group_size > 1").select(
+        F.col("doc_id").alias("id"), F.unhex("text_sha256").alias("sha"), "kept")
+    repeated = keyed.groupBy("id", "sha").count().where("count > 1").select("id", "sha", F.lit(True).alias("repeated"))
+    listed = stored(copies.unionByName(repeated, allowMissingColumns=True).groupBy("id", "sha")
+                    .agg(F.coalesce(F.min("kept"), F.lit(True)).alias("kept"), F.coalesce(F.max("repeated"), F.lit(False)).alias("repeated")))
+    same = lambda other: keyed["id"].eqNullSafe(other["id"]) & (keyed["sha"] == other["sha"])
+    dealt = listed.where("repeated OR NOT kept")
+    several = listed.where("repeated AND kept")
+    return (keyed.join(dealt, same(dealt), "left_anti")
+            .unionByName(keyed.join(several, same(several), "left_semi").dropDuplicates(["id", "sha"])).select("row.*"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +57,7 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 TOXICITY_CHAIN = ("low_quality", "toxic")
 
 
-def train_toxicity_chain(documents: DataFrame, labels: DataFrame) -> list[PipelineModel]:
+def train_toxicity_chain(documents: DataFrame, labels: DataFrame) -> toxicity.Chain:
     """The production chain: quality first, then toxicity."""
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     return toxicity.train_chain(documents, labels, TOXICITY_CHAIN)
@@ -67,7 +66,7 @@ def train_toxicity_chain(documents: DataFrame, labels: DataFrame) -> list[Pipeli
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probabilities of low quality and of toxicity per document, by a chain trained on the labels."""
     texts = read(spark, source_dir, "documents")
-    return toxicity.score(texts, train_toxicity_chain(texts, read(spark, source_dir, "labels")), TOXICITY_CHAIN)
+    return toxicity.score(texts, train_toxicity_chain(texts, read(spark, source_dir, "labels")))
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:

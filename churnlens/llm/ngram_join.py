@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators.components import component_labels
-from churnlens.operators.joins import materialize
+from churnlens.operators.joins import materialize, stored
 
 NGRAM = 5
 SIMILARITY = 0.8
@@ -95,7 +95,7 @@ def _signatures(bands: int, rows: int):
                     found.append(mixed.view(np.int64))
                 else:
                     found.append(None)
-            yield pd.DataFrame({"doc_id": batch.doc_id, "same": digests, "bands": found})
+            yield pd.DataFrame({"doc_id": batch.doc_id, "mark": batch.mark, "same": digests, "bands": found})
 
     return signatures
 
@@ -127,7 +127,7 @@ def common_ngrams(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links of one unit of work: per document with any, their number and a leading document."""
+    """Links of one unit of work: per class with any, their number and a leading class."""
     sets = [np.frombuffer(g, dtype=np.uint64) for g in group.grams]
     size = np.array([len(s) for s in sets], dtype=np.float32)
     common = common_ngrams(sets)
@@ -144,7 +144,7 @@ def _compare(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     links = np.zeros(len(group), dtype=np.int64)
     np.add.at(links, one, copies[other])
     np.add.at(links, other, copies[one])
-    doc, lead = group.doc_id.to_numpy(), group.doc_id.to_numpy().copy()
+    own, lead = group["class"].to_numpy(), group["class"].to_numpy().copy()
     while True:
         before = lead.copy()
         np.minimum.at(lead, one, lead[other])
@@ -152,7 +152,7 @@ def _compare(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
         if (lead == before).all():
             break
     has = links > 0
-    return pd.DataFrame({"doc_id": doc[has], "links": links[has], "lead": lead[has]})
+    return pd.DataFrame({"class": own[has], "links": links[has], "lead": lead[has]})
 
 
 def _verify(similarity: float):
@@ -178,54 +178,76 @@ def _verify(similarity: float):
     return verify
 
 
-def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-                      text: str = "text") -> DataFrame:
-    """Documents whose sets of word 5-grams have a Jaccard similarity of ``similarity`` or more.
-
-    Returns one row per document: ``doc_id``, ``class_id`` (smallest ``doc_id`` of all documents that
-    links lead to) and ``n_links`` (other documents it is similar to, copies included).
-
-    * Case and punctuation do not count. A text of fewer than five words is one n-gram.
-    * Texts without words, nulls among them, are similar to nothing.
-    * Rows without ``doc_id`` are left out, and rows that repeat one are one document with several texts.
-    """
+def _linked_texts(documents: DataFrame, similarity: float, recall: float, text: str) -> DataFrame:
+    """Per document and text: ``doc_id``, ``mark`` (a hash of the text), ``links``, and ``first``, the ``doc_id``
+    and ``mark`` that stand for all texts that links lead to."""
     bands, rows = choose_bands(similarity, recall)
-    texts = documents.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
-    signed = materialize(texts.mapInPandas(_signatures(bands, rows), "doc_id long, same binary, bands array<long>"))
+    body = F.coalesce(F.col(text), F.lit(""))
+    texts = documents.select("doc_id", F.xxhash64(body).alias("mark"), body.alias("text")).where("doc_id IS NOT NULL")
+    signed = materialize(texts.mapInPandas(_signatures(bands, rows), "doc_id long, mark long, same binary, bands array<long>"))
+    # Texts with equal n-gram sets are one class, named by a hash of the set.
     classes = (signed.where("same IS NOT NULL").groupBy("same")
-               .agg(F.min("doc_id").alias("first_id"), F.count_distinct("doc_id").alias("copies"), F.first("bands").alias("bands")))
-    classes = materialize(classes)
+               .agg(F.min(F.struct("doc_id", "mark")).alias("first"), F.count_distinct("doc_id").alias("copies"), F.first("bands").alias("bands")))
+    classes = materialize(classes.withColumn("class", F.xxhash64("same")))
 
-    in_bands = classes.select("first_id", F.posexplode("bands").alias("band", "hash"))
-    member = F.xxhash64("first_id")
+    in_bands = classes.select("class", F.posexplode("bands").alias("band", "hash"))
+    member = F.xxhash64("class")
     buckets = (in_bands.groupBy("band", "hash")
-               .agg(F.count("*").alias("n"), F.min("first_id").alias("least"), F.bit_xor(member).alias("mix"),
+               .agg(F.count("*").alias("n"), F.min("class").alias("least"), F.bit_xor(member).alias("mix"),
                     F.sum(F.shiftright(member, 20)).alias("total"))
                .where("n > 1").groupBy("n", "least", "mix", "total").agg(F.min(F.struct("band", "hash")).alias("at"))
                .select("n", F.col("at.band").alias("band"), F.col("at.hash").alias("hash")))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = (in_bands.join(buckets, ["band", "hash"])
-              .select("first_id", "band", F.xxhash64("band", "hash").alias("bucket"), blocks.alias("blocks"),
-                      F.pmod(F.xxhash64("first_id", F.lit(1)), blocks).cast("int").alias("block")))
+              .select("class", "band", F.xxhash64("band", "hash").alias("bucket"), blocks.alias("blocks"),
+                      F.pmod(F.xxhash64("class", F.lit(1)), blocks).cast("int").alias("block")))
     placed = materialize(placed)
 
-    compared = classes.join(placed.select("first_id").distinct(), "first_id", "left_semi")
-    sets = (texts.withColumnRenamed("doc_id", "first_id").join(compared.select("first_id", "copies", "bands"), "first_id")
-            .dropDuplicates(["first_id"])
-            .mapInPandas(_sets, "first_id long, copies long, bands array<long>, grams binary"))
-    work = (sets.join(placed, "first_id")
+    compared = (classes.join(placed.select("class").distinct(), "class", "left_semi")
+                .select("class", "copies", "bands", F.col("first.doc_id").alias("doc_id"), F.col("first.mark").alias("mark")))
+    sets = (texts.join(compared, ["doc_id", "mark"]).dropDuplicates(["doc_id", "mark"]).drop("doc_id", "mark")
+            .mapInPandas(_sets, "class long, copies long, bands array<long>, grams binary"))
+    work = (sets.join(placed, "class")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select(F.col("first_id").alias("doc_id"), "copies", "bands", "grams", "band", "bucket", "block",
+            .select("class", "copies", "bands", "grams", "band", "bucket", "block",
                     F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")))
     links = materialize(work.repartition("bucket", "left", "right").sortWithinPartitions("bucket", "left", "right")
-                        .mapInPandas(_verify(similarity), "doc_id long, links long, lead long"))
-
-    counts = links.groupBy(F.col("doc_id").alias("first_id")).agg(F.sum("links").alias("links"))
-    leads = component_labels(links.select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
-    found = (classes.select("same", "first_id", "copies").join(counts, "first_id", "left")
-             .join(leads, F.col("first_id") == F.col("node"), "left")
-             .select("same", F.coalesce("component", "first_id").alias("class"),
+                        .mapInPandas(_verify(similarity), "class long, links long, lead long"))
+
+    counts = links.groupBy("class").agg(F.sum("links").alias("links"))
+    groups = component_labels(links.select(F.col("class").alias("a"), F.col("lead").alias("b"))).withColumnRenamed("node", "class")
+    firsts = groups.join(classes.select("class", "first"), "class").groupBy("component").agg(F.min("first").alias("group_first"))
+    found = (classes.select("same", "class", "first", "copies").join(counts, "class", "left")
+             .join(groups.join(firsts, "component"), "class", "left")
+             .select("same", F.coalesce("group_first", "first").alias("first"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
-    return (signed.select("doc_id", "same").join(found, "same", "left").groupBy("doc_id")
-            .agg(F.coalesce(F.min("class"), F.col("doc_id")).alias("class_id"),
-                 F.coalesce(F.max("links"), F.lit(0)).alias("n_links")))
+    return signed.select("doc_id", "mark", "same").join(found, "same", "left").select(
+        "doc_id", "mark", F.coalesce("first", F.struct("doc_id", "mark")).alias("first"), F.coalesce("links", F.lit(0)).alias("links"))
+
+
+def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+                      text: str = "text") -> DataFrame:
+    """Documents whose sets of word 5-grams have a Jaccard similarity of ``similarity`` or more.
+
+    Returns one row per document: ``doc_id``, ``class_id`` (smallest ``doc_id`` of all documents that
+    links lead to) and ``n_links`` (other documents it is similar to, copies included).
+
+    * Case and punctuation do not count. A text of fewer than five words is one n-gram.
+    * Texts without words, nulls among them, are similar to nothing.
+    * Rows without ``doc_id`` are left out. Rows that repeat one are one document with several texts; it
+      gets the smallest class and the highest number of links of its texts.
+    """
+    return _linked_texts(documents, similarity, recall, text).groupBy("doc_id").agg(
+        F.min("first.doc_id").alias("class_id"), F.max("links").alias("n_links"))
+
+
+def one_of_each_group(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, text: str = "text") -> DataFrame:
+    """The rows of ``documents`` that stay: of each group of similar texts, the one with the smallest ``doc_id``.
+
+    Rows without ``doc_id`` and texts without words stay, too. So do rows that repeat both id and text of a
+    row that stays.
+    """
+    linked = _linked_texts(documents, similarity, recall, text)
+    gone = stored(linked.where(F.col("first") != F.struct("doc_id", "mark")).select("doc_id", "mark").distinct())
+    return documents.join(gone, (documents["doc_id"] == gone["doc_id"])
+                          & (F.xxhash64(F.coalesce(documents[text], F.lit(""))) == gone["mark"]), "left_anti")

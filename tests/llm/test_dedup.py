@@ -140,3 +140,30 @@ def test_empty_tables_give_empty_results(spark):
     assert ngram_join.similar_documents(none).isEmpty()
     assert substring_dedup.repeated_passages(none).isEmpty()
     assert decontamination.contaminated_documents(none, none.selectExpr("doc_id AS item_id", "text")).isEmpty()
+
+
+def test_rows_that_share_ids_or_texts_are_judged_apart(spark):
+    long, near = " ".join(words(1, 60)), " ".join([*words(1, 60), "more"])
+    rows = [(1, "a"), (2, "a"), (1, "b"), (3, "c"), (3, "c"), (None, "d"), (None, "d"), (4, None), (5, ""), (1, long), (6, near)]
+    docs = spark.createDataFrame([(i, t, "x", n) for n, (i, t) in enumerate(rows)], DOCS)
+    plain = lambda df: sorted(((r.doc_id or -1, r.text or "") for r in df.collect()))
+    kept = exact_dedup.one_of_each_text(docs)
+    assert kept.columns == docs.columns
+    assert plain(kept) == [(-1, "d"), (1, "b"), (1, long), (2, "a"), (3, "c"), (5, ""), (6, near)]
+    assert plain(ngram_join.one_of_each_group(kept)) == [(-1, "d"), (1, "b"), (1, long), (2, "a"), (3, "c"), (5, "")]
+    bench = spark.createDataFrame([(1, long)], "item_id long, text string")
+    assert plain(decontamination.clean_documents(kept, bench)) == [(-1, "d"), (1, "b"), (2, "a"), (3, "c"), (5, "")]
+
+
+def test_near_copy_of_the_second_text_of_an_id_is_linked(spark):
+    first, second = words(1, 60), words(2, 60)
+    docs = spark.createDataFrame([(1, " ".join(first)), (1, " ".join(second)), (3, " ".join([*second, "end"]))], "doc_id long, text string")
+    assert {(r.doc_id, r.class_id, r.n_links) for r in ngram_join.similar_documents(docs).collect()} == {(1, 1, 1), (3, 1, 1)}
+
+
+def test_short_benchmark_texts_are_found_word_for_word(spark):
+    item = words(7, 7)
+    docs = table(spark, {1: " ".join([*words(8, 30), *item, *words(9, 30)]), 2: " ".join([*item[:3], "other", *item[4:]]), 3: " ".join(item[:4]), 4: None})
+    bench = spark.createDataFrame([(5, " ".join(item)), (6, " ".join(item[:4])), (7, "a b c")], "item_id long, text string")
+    got = decontamination.contaminated_documents(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.agreement) for r in got} == {(1, 5, 1.0), (1, 6, 1.0), (3, 6, 1.0)}
