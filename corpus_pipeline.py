@@ -13,31 +13,24 @@ from churnlens.llm import decontamination, exact_dedup, jobs, ngram_join, piece_
 from churnlens.session import fresh_dir
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` isn't in ``dropped``; rows without an id stay."""
-    gone = dropped.select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_dropped_id"], "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain, trained on the labelled ones, doesn't reject."""
-    chain = jobs.train_toxicity_chain(docs, jobs.read(spark, sf_dir, "labels"))
-    return toxicity.clean_documents(docs, chain, jobs.TOXICITY_CHAIN)
+    return toxicity.clean_documents(docs, jobs.train_toxicity_chain(docs, jobs.read(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, the one with the largest id."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where(~F.col("kept")))
+    """Of rows with the same text, one with the largest id."""
+    return exact_dedup.one_of_each_text(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    return without(docs, ngram_join.similar_documents(docs).where("doc_id != class_id"))
+    """Of each group of near copies, the one with the smallest id."""
+    return ngram_join.one_of_each_group(docs)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark text."""
-    return without(docs, decontamination.contaminated_documents(docs, jobs.read(spark, sf_dir, "benchmark")))
+    return decontamination.clean_documents(docs, jobs.read(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
