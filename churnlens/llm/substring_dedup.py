@@ -1,8 +1,8 @@
 """Removal of passages that repeat across or within documents, by hashing lines and word windows.
 
-Two kinds of units are hashed. Whole lines find repeated boilerplate of any length. Windows of ten
-words find passages pasted anywhere in a line; of each ten neighbouring windows the one with the
-smallest hash is taken, so two texts that share 19 words in a row share a window, too. The first
+Two kinds of units are hashed. Whole lines find repeated boilerplate of any length. Windows of eight
+words find passages pasted anywhere in a line; of each 13 neighbouring windows the one with the
+smallest hash is taken, so two texts that share 20 words in a row share a window, too. The first
 occurrence of a digest, by document id and position, stays; later ones are repeats. Windows that
 repeat the same place in a row form a passage, which is extended word by word at both ends as long as
 it agrees with its first occurrence. Original offsets are kept throughout.
@@ -19,14 +19,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.operators.joins import materialize
+from churnlens.operators.joins import stored
 
 GAPS = re.compile(r"([\s.,;:!?。，；：！？]+)")
-# Words in a window, and windows of which one is taken. Neighbours taken then leave no word between them.
-WINDOW = 10
+# Words in a window, and neighbouring windows of which one is taken.
+WINDOW, NEIGHBOURS = 8, 13
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 2**64) for k in range(WINDOW)], dtype=np.uint64)
 # Words that a passage inside a line holds at least; shorter ones recur by chance. Whole lines have no minimum.
-PASSAGE_WORDS = 20
+PASSAGE_WORDS = WINDOW + NEIGHBOURS - 1
 
 
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
@@ -65,10 +65,11 @@ def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found.append((doc_id, *map(np.array, zip(*rows))))
             if n >= WINDOW:
                 marks = _windows(hashes)
-                span = min(WINDOW, len(marks))
+                span = min(NEIGHBOURS, len(marks))
                 least = np.lib.stride_tricks.sliding_window_view(marks, span).argmin(axis=1)
                 at = np.unique(least + np.arange(len(least)))
-                found.append((doc_id, at, np.full(len(at), -WINDOW), starts[at], ends[at + WINDOW - 1], marks[at].view(np.int64)))
+                none = np.zeros(len(at), np.int64)
+                found.append((doc_id, at, none - WINDOW, none, none, marks[at].view(np.int64)))
             size += n
             if size > 1_000_000:
                 yield _table(found, columns)
@@ -85,7 +86,7 @@ def _table(found: list[tuple], columns: list[str]) -> pd.DataFrame:
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The words next to the asked places of each document, the nearest first."""
+    """The offsets of the asked places of each document, and the words next to them, the nearest first."""
     for batch in batches:
         rows = []
         for doc_id, text, places in zip(batch.doc_id, batch.text, batch.places):
@@ -93,8 +94,9 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes = hashes.view(np.int64)
             for place in places:
                 a, b = place["at"], place["to"]
-                left, right = slice(max(a - WINDOW, 0), a), slice(b, b + WINDOW)
-                rows.append((doc_id, a, b, hashes[left][::-1], starts[left][::-1], hashes[right], ends[right]))
+                left, right = slice(max(a - NEIGHBOURS, 0), a), slice(b, b + NEIGHBOURS)
+                rows.append((doc_id, a, b, hashes[left][::-1], starts[max(a - NEIGHBOURS, 0):a + 1][::-1], hashes[right],
+                             ends[b - 1:b + NEIGHBOURS]))
         yield pd.DataFrame(rows, columns=["near_id", "near_at", "near_to", "before", "starts", "after", "ends"])
 
 
@@ -106,21 +108,20 @@ def _agreeing(own: str, other: str) -> Column:
 
 def _extended(texts: DataFrame, passages: DataFrame) -> DataFrame:
     """``passages`` with the words at both ends that agree with the first occurrence."""
-    asked = (passages.select("doc_id", "at", "to")
+    asked = stored(passages.select("doc_id", "at", "to")
              .union(passages.select("first_doc_id", F.col("at") + F.col("shift"), F.col("to") + F.col("shift"))).distinct()
              .groupBy(F.col("doc_id").alias("asked_id")).agg(F.collect_list(F.struct("at", "to")).alias("places")))
-    near = materialize(texts.join(asked, F.col("doc_id") == F.col("asked_id")).select("doc_id", "text", "places").mapInPandas(
+    near = stored(texts.join(asked, F.col("doc_id") == F.col("asked_id")).select("doc_id", "text", "places").mapInPandas(
         _surroundings, "near_id long, near_at int, near_to int, before array<long>, starts array<int>, after array<long>, ends array<int>"))
     first = near.select(*(F.col(c).alias(f"first_{c}") for c in ("near_id", "near_at", "near_to", "before", "after")))
     both = (passages.join(near, (F.col("doc_id") == F.col("near_id")) & (F.col("at") == F.col("near_at")) & (F.col("to") == F.col("near_to")))
             .join(first, (F.col("first_doc_id") == F.col("first_near_id")) & (F.col("at") + F.col("shift") == F.col("first_near_at"))
                   & (F.col("to") + F.col("shift") == F.col("first_near_to"))))
     # Within a document, a passage must not grow into its own first occurrence.
-    room = F.when(F.col("doc_id") == F.col("first_doc_id"), F.greatest(F.col("at") - F.col("to") - F.col("shift"), F.lit(0))).otherwise(WINDOW)
+    room = F.when(F.col("doc_id") == F.col("first_doc_id"), F.greatest(F.col("at") - F.col("to") - F.col("shift"), F.lit(0))).otherwise(NEIGHBOURS)
     return (both.withColumn("left", F.least(_agreeing("before", "first_before"), room)).withColumn("right", _agreeing("after", "first_after"))
             .select("doc_id", (F.col("at") - F.col("left")).alias("at"), (F.col("to") + F.col("right")).alias("to"),
-                    F.coalesce(F.get("starts", F.col("left") - 1), "start").alias("start"),
-                    F.coalesce(F.get("ends", F.col("right") - 1), "end").alias("end"), "first_doc_id"))
+                    F.get("starts", "left").alias("start"), F.get("ends", "right").alias("end"), "first_doc_id"))
 
 
 def _joined(spans: DataFrame) -> DataFrame:
@@ -137,19 +138,22 @@ def repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS,
     """Passages to remove: ``doc_id``, ``start`` and ``end`` (code points, end exclusive), ``words`` and
     ``first_doc_id``, the document in which the passage's first words stay.
 
-    * Whole lines count whatever their length; parts of lines from ``passage_words`` words on (19 at least).
+    * Whole lines count whatever their length; parts of lines from ``passage_words`` words on (20 at least).
     * Case, white space and the punctuation between clauses do not count.
+    * Words are compared with the first occurrence of the window next to them. If a passage is pieced together
+      from several earlier documents, single words between the pieces can stay.
     * Of repeats in one document the first stays, too. Documents without repeats have no rows.
     * Null texts count as empty, and rows without ``doc_id`` are left out. Rows that repeat a
       ``doc_id`` are one document.
     """
     texts = documents.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
-    # Windows have a negative number of words, which tells them from lines.
-    units = texts.mapInPandas(_units, "doc_id long, at int, words int, start int, end int, digest long")
+    # Windows have a negative number of words, which tells them from lines, and no offsets yet.
+    units = stored(texts.mapInPandas(_units, "doc_id long, at int, words int, start int, end int, digest long"))
     place = F.struct("doc_id", "at")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    # Stored, so that Spark can split the rows of very common digests over several tasks of the join.
+    firsts = stored(units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"))
     overlaps = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("at") < F.col("first.at") + F.abs("words"))
-    repeats = materialize(
+    repeats = stored(
         units.join(firsts, "digest").where((place > F.col("first")) & ~overlaps)
         .select("doc_id", "at", (F.col("at") + F.abs("words")).alias("to"), "start", "end", (F.col("words") > 0).alias("line"),
                 F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("at")).alias("shift")))
@@ -157,11 +161,11 @@ def repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS,
     ordered = Window.partitionBy("doc_id").orderBy("at")
     follows = ((F.lag("first_doc_id").over(ordered) == F.col("first_doc_id")) & (F.lag("shift").over(ordered) == F.col("shift"))
                & (F.lag("to").over(ordered) >= F.col("at")))
-    passages = materialize(
+    passages = stored(
         repeats.where("NOT line").withColumn("starts", F.when(follows, 0).otherwise(1))
         .withColumn("passage", F.sum("starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "passage", "first_doc_id", "shift")
-        .agg(F.min("at").alias("at"), F.max("to").alias("to"), F.min("start").alias("start"), F.max("end").alias("end")))
+        .agg(F.min("at").alias("at"), F.max("to").alias("to")))
     inside = _joined(_extended(texts, passages)).where(F.col("to") - F.col("at") >= passage_words)
     lines = repeats.where("line").select("doc_id", "at", "to", "start", "end", "first_doc_id")
     return (_joined(inside.unionByName(lines))

@@ -111,8 +111,41 @@ def test_passages_inside_lines_are_found_whole(spark, mark):
         texts[2 * i + 1] = " ".join(words(400 + i, 12)) + " " + passage + " " + " ".join(words(500 + i, 3))
         pasted[2 * i + 1] = (passage, n, 2 * i)
     texts[90] = " ".join(["again"] * 50)
+    once = 50 - substring_dedup.WINDOW  # one window stays
     rows = substring_dedup.repeated_passages(table(spark, texts)).collect()
-    assert {r.doc_id: (texts[r.doc_id][r.start:r.end], r.words, r.first_doc_id) for r in rows} == pasted | {90: (" ".join(["again"] * 40), 40, 90)}
+    assert {r.doc_id: (texts[r.doc_id][r.start:r.end], r.words, r.first_doc_id) for r in rows} == pasted | {
+        90: (" ".join(["again"] * once), once, 90)}
+
+
+def test_repeated_lines_and_runs_are_covered_as_by_brute_force(spark):
+    rng, pool, docs = random.Random(11), [words(700 + k, 5 + 3 * k) for k in range(20)], {}
+    for i in range(150):
+        parts = [words(1000 + i, 15)]
+        for _ in range(rng.randint(0, 3)):
+            parts += [rng.choice(pool), [rng.choice([".", "\n"])], words(rng.randint(0, 10**6), rng.randint(1, 9))]
+        docs[i] = " ".join(w for part in parts for w in part)
+    cut = {i: [] for i in docs}
+    for r in substring_dedup.repeated_passages(table(spark, docs)).collect():
+        cut[r.doc_id].append((r.start, r.end))
+    lines, runs, several = set(), set(), 0
+    for i, text in docs.items():
+        gone = lambda a, b: all(any(s <= k < e for s, e in cut[i]) for k in (a, b - 1))
+        found = [(m.group(), *m.span()) for m in re.finditer(r"[^\s.]+", text)]
+        new_lines, new_runs = set(), set()
+        for line in re.finditer(r"[^\n]+", text):
+            body = " ".join(re.findall(r"[^\s.]+", line.group()))
+            if body:
+                first = re.search(r"[^\s.]", line.group()).start()
+                assert body not in lines or gone(line.start() + first, line.start() + first + 1)
+                new_lines.add(body)
+        for k in range(len(found) - 19):
+            run = tuple(w for w, _, _ in found[k:k + 20])
+            several += run in runs
+            assert run not in runs or all(gone(a, b) for _, a, b in found[k:k + 20])
+            new_runs.add(run)
+        lines |= new_lines
+        runs |= new_runs
+    assert several > 500
 
 
 @pytest.mark.parametrize("replaced,found", [((), True), ((10,), True), ((4, 20), True), (tuple(range(0, 40, 3)), False)])
