@@ -181,16 +181,16 @@ def one_of_each_text(documents: DataFrame, text: str = "text") -> DataFrame:
     The rules of ``exact_duplicates`` hold. Rows that repeat both id and text become one; other columns are
     then those of any of them.
     """
-    sha = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    keyed = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), sha.alias("sha"))
-    # Only copies are listed, so most documents pass without a shuffle as long as the list is short.
-    copies = exact_duplicates(documents, text=text).where("group_size > 1").select(
-        F.col("doc_id").alias("id"), F.unhex("text_sha256").alias("sha"), "kept")
-    repeated = keyed.groupBy("id", "sha").count().where("count > 1").select("id", "sha", F.lit(True).alias("repeated"))
-    listed = stored(copies.unionByName(repeated, allowMissingColumns=True).groupBy("id", "sha")
-                    .agg(F.coalesce(F.min("kept"), F.lit(True)).alias("kept"), F.coalesce(F.max("repeated"), F.lit(False)).alias("repeated")))
-    same = lambda other: keyed["id"].eqNullSafe(other["id"]) & (keyed["sha"] == other["sha"])
-    dealt = listed.where("repeated OR NOT kept")
-    several = listed.where("repeated AND kept")
-    return (keyed.join(dealt, same(dealt), "left_anti")
-            .unionByName(keyed.join(several, same(several), "left_semi").dropDuplicates(["id", "sha"])).select("row.*"))
+    body = F.coalesce(F.col(text), F.lit(""))
+    keyed = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64(body).alias("mark"))
+    # Rows are known by id and a hash of the text. Only those that go are listed, so that most lists are
+    # small enough to be broadcast, and texts aren't shuffled.
+    gone = exact_duplicates(documents.select("doc_id", body.alias("text"))).where("NOT kept").select("doc_id", "text_sha256")
+    shas = documents.select("doc_id", F.sha2(body, 256).alias("text_sha256"), F.xxhash64(body).alias("mark"))
+    same = shas["doc_id"].eqNullSafe(gone["doc_id"]) & (shas["text_sha256"] == gone["text_sha256"])
+    gone = stored(shas.join(gone, same, "left_semi").select(F.col("doc_id").alias("id"), "mark").distinct())
+    repeated = stored(keyed.groupBy("id", "mark").count().where("count > 1").select("id", "mark"))
+    at = lambda other: keyed["id"].eqNullSafe(other["id"]) & (keyed["mark"] == other["mark"])
+    stays = keyed.join(gone, at(gone), "left_anti")
+    return (stays.join(repeated, at(repeated), "left_anti")
+            .unionByName(stays.join(repeated, at(repeated), "left_semi").dropDuplicates(["id", "mark"])).select("row.*"))

@@ -4,7 +4,7 @@ Two kinds of units are hashed. Whole lines find repeated boilerplate of any leng
 words find passages pasted anywhere in a line; of each 13 neighbouring windows the one with the
 smallest hash is taken, so two texts that share 20 words in a row share a window, too. The first
 occurrence of a digest, by document id and position, stays; later ones are repeats. Windows that
-repeat the same place in a row form a passage, which is extended word by word at both ends as long as
+repeat the same place in a row, with the same words between them, form a passage, which is extended word by word at both ends as long as
 it agrees with its first occurrence. Original offsets are kept throughout.
 """
 
@@ -24,11 +24,17 @@ from churnlens.operators.joins import stored
 GAPS = re.compile(r"([\s.,;:!?。，；：！？]+)")
 # Words in a window, and neighbouring windows of which one is taken.
 WINDOW, NEIGHBOURS = 8, 13
-FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 2**64) for k in range(WINDOW)], dtype=np.uint64)
+FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 2**64) for k in range(NEIGHBOURS)], dtype=np.uint64)
 # Words that a passage inside a line holds at least; shorter ones recur by chance. Whole lines have no minimum.
 PASSAGE_WORDS = WINDOW + NEIGHBOURS - 1
 
 
+UNIT_FIELDS = "doc_id long, at int, words int, start int, end int, link int, digest long"
+# One document in so many is looked at to find units so common that their rows are dealt to several tasks,
+# how often a unit stands there, the most such units, and the tasks for each.
+SAMPLED, COMMON, MOST_COMMON, TASKS = 64, 100, 1000, 64
+
+
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """Hash, start and end of each word, and the gaps before, between and after the words."""
     parts = GAPS.split(text)
@@ -47,8 +53,15 @@ def _windows(hashes: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * FACTORS[0]
 
 
+def _links(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each window taken, a hash of the words from its start to the start of the next one."""
+    place = np.arange(len(hashes))
+    place[at[0]:] -= np.repeat(at, np.diff([*at, len(hashes)]))
+    return (np.add.reduceat(hashes * FACTORS[place % NEIGHBOURS], at) >> np.uint64(33)).astype(np.int64)
+
+
 def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["doc_id", "at", "words", "start", "end", "digest"]
+    columns = UNIT_FIELDS.replace(" long", "").replace(" int", "").split(", ")
     for batch in batches:
         found, size = [], 0
         for doc_id, text in zip(batch.doc_id, batch.text):
@@ -60,7 +73,7 @@ def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = []
             for a, b in zip(lines, lines[1:]):
                 before, after = gaps[a], gaps[b].partition("\n")[0]
-                rows.append((a, b - a, starts[a] - len(before.rpartition("\n")[2]), ends[b - 1] + len(after),
+                rows.append((a, b - a, starts[a] - len(before.rpartition("\n")[2]), ends[b - 1] + len(after), 0,
                              xxhash.xxh3_64_intdigest(hashes[a:b].tobytes()) - 2**63))
             found.append((doc_id, *map(np.array, zip(*rows))))
             if n >= WINDOW:
@@ -69,7 +82,7 @@ def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 least = np.lib.stride_tricks.sliding_window_view(marks, span).argmin(axis=1)
                 at = np.unique(least + np.arange(len(least)))
                 none = np.zeros(len(at), np.int64)
-                found.append((doc_id, at, none - WINDOW, none, none, marks[at].view(np.int64)))
+                found.append((doc_id, at, none - WINDOW, none, none, _links(hashes, at), marks[at].view(np.int64)))
             size += n
             if size > 1_000_000:
                 yield _table(found, columns)
@@ -148,19 +161,30 @@ def repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS,
     """
     texts = documents.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
     # Windows have a negative number of words, which tells them from lines, and no offsets yet.
-    units = stored(texts.mapInPandas(_units, "doc_id long, at int, words int, start int, end int, digest long"))
-    place = F.struct("doc_id", "at")
-    # Stored, so that Spark can split the rows of very common digests over several tasks of the join.
-    firsts = stored(units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"))
+    units = texts.mapInPandas(_units, UNIT_FIELDS)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).mapInPandas(_units, UNIT_FIELDS)
+    common = [r.digest for r in sample.groupBy("digest").count().where(F.col("count") >= COMMON)
+              .orderBy(F.desc("count"), "digest").limit(MOST_COMMON).collect()]
+    # Units are shuffled once. Common ones form a group per task, whose firsts are compared afterwards.
+    place, is_common = F.struct("doc_id", "at"), F.col("digest").isin(common)
+    group = Window.partitionBy("digest", "task").orderBy("doc_id", "at")
+    marked = stored(
+        units.withColumn("task", F.when(is_common, F.pmod(F.xxhash64("doc_id"), F.lit(TASKS))).otherwise(-1).cast("int"))
+        .withColumn("first", F.first(F.struct("doc_id", "at", "link")).over(group))
+        .where((place != F.struct("first.doc_id", "first.at")) | (F.col("task") >= 0))
+        .withColumn("digest", F.when(F.col("task") >= 0, F.col("digest"))).drop("task"))
+    firsts = marked.where("digest IS NOT NULL").groupBy("digest").agg(F.min("first").alias("very_first"))
+    marked = marked.join(F.broadcast(firsts), "digest", "left").withColumn("first", F.coalesce("very_first", "first"))
     overlaps = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("at") < F.col("first.at") + F.abs("words"))
-    repeats = stored(
-        units.join(firsts, "digest").where((place > F.col("first")) & ~overlaps)
-        .select("doc_id", "at", (F.col("at") + F.abs("words")).alias("to"), "start", "end", (F.col("words") > 0).alias("line"),
-                F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("at")).alias("shift")))
+    repeats = (marked.where((place != F.struct("first.doc_id", "first.at")) & ~overlaps)
+               .select("doc_id", "at", (F.col("at") + F.abs("words")).alias("to"), "start", "end", (F.col("words") > 0).alias("line"),
+                       F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("at")).alias("shift"),
+                       (F.col("link") == F.col("first.link")).alias("goes_on")))
 
     ordered = Window.partitionBy("doc_id").orderBy("at")
     follows = ((F.lag("first_doc_id").over(ordered) == F.col("first_doc_id")) & (F.lag("shift").over(ordered) == F.col("shift"))
-               & (F.lag("to").over(ordered) >= F.col("at")))
+               & (F.lag("goes_on").over(ordered) | (F.lag("to").over(ordered) >= F.col("at")))
+               & (F.col("at") - F.lag("at").over(ordered) <= NEIGHBOURS))
     passages = stored(
         repeats.where("NOT line").withColumn("starts", F.when(follows, 0).otherwise(1))
         .withColumn("passage", F.sum("starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
