@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.llm.ngram_join import WordHashes
 from churnlens.operators.joins import stored
 
 GAPS = re.compile(r"([\s.,;:!?。，；：！？]+)")
@@ -35,6 +36,18 @@ UNIT_FIELDS = "doc_id long, at int, words int, start int, end int, link int, dig
 SAMPLED, COMMON, MOST_COMMON, TASKS = 64, 100, 1000, 64
 
 
+class FoldedHashes(WordHashes):
+    """64-bit hash of each word seen lately, whatever its case."""
+
+    def __missing__(self, word: str) -> int:
+        value = super().__missing__(word.lower())
+        self[word] = value
+        return value
+
+
+HASHES = FoldedHashes()
+
+
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """Hash, start and end of each word, and the gaps before, between and after the words."""
     parts = GAPS.split(text)
@@ -42,7 +55,7 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
     words, gaps = parts[::2], ["", *parts[1::2], ""]
     first, last = int(not words[0]), len(words) - int(not words[-1])
     words, ends, gaps = words[first:last], ends[first:last], gaps[first:last + 1]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.lower, words)), np.uint64, len(words))
+    hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
     return hashes, ends - np.fromiter(map(len, words), np.int64, len(words)), ends, gaps
 
 
