@@ -89,8 +89,9 @@ def churn_risk_run(spark: SparkSession, source_dir: str, output_dir: str | None
     flagged = score(model, active).where(F.col("prediccion") == 1) \
         .drop("features", "rawPrediction", "probability", "prediction",
               *[c for c in model.transform(active.limit(0)).columns if c.endswith(("__code", "__z"))])
-    csv_path = write_dated_csv(flagged, out, run_date)
-    flagged = spark.read.option("header", True).schema(flagged.schema).csv(csv_path)
+    flagged.write.mode("errorifexists").parquet(f"{out}/flagged")
+    flagged = spark.read.parquet(f"{out}/flagged")
+    write_dated_csv(flagged, out, run_date)
     codes = flagged.select("codigoPrograma").distinct()
     write_risk_report(risk_report_rows(codes, spark.read.parquet(f"{out}/metrics")), out, run_date)
     return flagged

@@ -11,6 +11,7 @@ from churnlens.operators.dedup import keep_earliest
 from churnlens.operators.keyed_tables import VERSION, append_version, read_versions
 from churnlens.plans.contracts import KEYS, TIEBREAK, WIDE_TIEBREAK
 from churnlens.session import fresh_dir
+from churnlens.sources.reports import read_features_csv
 from churnlens.sources.tables import read_inscritos, read_programas
 
 LANDED_COLUMNS = [f.name for f in schemas.PROGRAMAS.fields
@@ -43,6 +44,13 @@ def land_member_workbook(spark: SparkSession, source_dir: str, output_dir: str |
     return spark.read.schema(schemas.INSCRITOS).parquet(f"{out}/inscritos")
 
 
+def land_prepared_features(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """The prepared feature extract from its CSV file as a typed table; returns it as written."""
+    out = output_dir or fresh_dir(spark, "land_prepared_features")
+    read_features_csv(spark, csv_path).write.mode("errorifexists").parquet(f"{out}/datos_modelo")
+    return spark.read.schema(schemas.DATOS_MODELO).parquet(f"{out}/datos_modelo")
+
+
 def _earliest(rows: DataFrame) -> DataFrame:
     tiebreak = [c for c in STATUS_COLUMNS if c not in (*KEYS, "fechaSolicitud")]
     return keep_earliest(rows, KEYS, "fechaSolicitud", tiebreak)

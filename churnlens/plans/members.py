@@ -37,15 +37,14 @@ def normalized_members(members: DataFrame) -> DataFrame:
 
 
 def category_holders(normalized: DataFrame, approximate: bool = False) -> DataFrame:
-    """Distinct holders per (field, value), counting rows with a sales branch."""
+    """Distinct holders per (field, value), whether or not a row has a sales branch."""
     long = normalized.select(
-        NAME, "SUCURSAL_VENTA",
+        NAME,
         F.explode(F.array(
             F.struct(F.lit("profesion").alias("campo"), F.col("profesion").alias("valor")),
             F.struct(F.lit("parentesco").alias("campo"), F.col("parentesco").alias("valor")),
-        )).alias("cv")).select("cv.campo", "cv.valor", NAME, "SUCURSAL_VENTA")
-    holder = F.when(F.col("SUCURSAL_VENTA").isNotNull(), F.col(NAME))
-    counted = (F.approx_count_distinct(holder, 0.01) if approximate else F.count_distinct(holder))
+        )).alias("cv")).select("cv.campo", "cv.valor", NAME)
+    counted = (F.approx_count_distinct(NAME, 0.01) if approximate else F.count_distinct(NAME))
     return long.groupBy("campo", "valor").agg(counted.alias("titulares"))
 
 
@@ -249,8 +248,8 @@ member_long AS (
   SELECT 'parentesco', parentesco, NOMBRE_TOMADOR, SUCURSAL_VENTA FROM normalized),
 member_rarity AS (
   SELECT campo, valor,
-         count(DISTINCT CASE WHEN SUCURSAL_VENTA IS NOT NULL THEN NOMBRE_TOMADOR END) AS titulares,
-         count(DISTINCT CASE WHEN SUCURSAL_VENTA IS NOT NULL THEN NOMBRE_TOMADOR END)
+         count(DISTINCT NOMBRE_TOMADOR) AS titulares,
+         count(DISTINCT NOMBRE_TOMADOR)
            < (SELECT count(SUCURSAL_VENTA) FROM inscritos)
              * CASE campo WHEN 'profesion' THEN {config.PROFESSION_SHARE} ELSE {config.KINSHIP_SHARE} END
            AS rara

@@ -22,15 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import config
-from churnlens.operators.joins import materialize
+from churnlens.operators.joins import materialize, stored
 from churnlens.operators.keyed_tables import path_exists
-from churnlens.operators.metrics import classification_metrics, flagged_codes
+from churnlens.operators.metrics import class_distribution, classification_metrics, flagged_codes
 from churnlens.operators.ordering import with_position
 from churnlens.plans.extract import (
     CATEGORICAL, NUMERIC, balanced_rows, labelled, ordinal_indexer, split_rows,
 )
 from churnlens.session import checkpoint_root, fresh_dir
-from churnlens.sources.reports import dated_path
+from churnlens.sources.reports import dated_path, read_features_csv
 from churnlens.sources.tables import read_datos_modelo
 
 CODE = "__code"
@@ -112,13 +112,14 @@ def _newest_saved(spark: SparkSession, root: str) -> str | None:
 
 
 def train_and_save(spark: SparkSession, source_dir: str, model_path: str | None = None,
-                   trees: int = config.GBT_TREES) -> tuple[PipelineModel, DataFrame, str]:
+                   trees: int = config.GBT_TREES, extract: DataFrame | None = None) -> tuple[PipelineModel, DataFrame, str]:
     """Train on the training part of the balanced split; save; return model, test rows, path.
 
     Without ``model_path`` the model is saved as a new version under
-    :func:`default_model_root`; an existing model is never overwritten.
+    :func:`default_model_root`; an existing model is never overwritten. ``extract`` may pass rows
+    that were read elsewhere.
     """
-    extract = read_datos_modelo(spark, source_dir)
+    extract = extract if extract is not None else read_datos_modelo(spark, source_dir)
     split = materialize(split_rows(balanced_rows(extract)))
     model = fit_churn_model(labelled(extract), split.where(F.col("parte") == "train"), trees)
     path = model_path or f"{default_model_root(spark, source_dir)}/{time.time_ns()}"
@@ -149,11 +150,10 @@ def risk_report_rows(flagged: DataFrame, recall: DataFrame, key: str = "codigoPr
 def write_risk_report(lines: DataFrame, out_dir: str, run_date: dt.date | None = None) -> str:
     """Write the report as one text file under ``out_dir/desertores<date>.txt``; returns the folder.
 
-    The report is one line per flagged code, so it is small next to the data;
-    it is written by a single task to keep its lines in order.
+    Its files hold the lines in order, the first file the first lines.
     """
     path = dated_path(out_dir, "desertores", "txt", run_date)
-    lines.orderBy("orden").select("texto").coalesce(1).write.mode("errorifexists").text(path)
+    lines.orderBy("orden").select("texto").write.mode("errorifexists").text(path)
     return path
 
 
@@ -174,19 +174,24 @@ def score_with_saved_model(spark: SparkSession, source_dir: str, model_path: str
 
 
 def score_prepared_features(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                            run_date: dt.date | None = None, trees: int = config.GBT_TREES) -> DataFrame:
+                            run_date: dt.date | None = None, trees: int = config.GBT_TREES,
+                            csv_path: str | None = None) -> DataFrame:
     """Train on the prepared extract, report test metrics and list active codes predicted to churn.
 
-    Writes ``metrics`` (recall, f1, auc on the test part) and the dated text
-    report under ``output_dir``; returns the distinct flagged codes.
+    The extract is the table in ``source_dir``, or the CSV file at ``csv_path``. Writes ``metrics`` (recall,
+    f1, auc) and ``class_distribution`` of the test part and the dated text report under ``output_dir``;
+    returns the distinct flagged codes.
     """
     out = output_dir or fresh_dir(spark, "score_prepared_features")
-    model, test, _ = train_and_save(spark, source_dir, f"{out}/model", trees)
-    metrics = classification_metrics(score(model, test), "etiqueta", "prediccion")
+    extract = read_datos_modelo(spark, source_dir) if csv_path is None else stored(read_features_csv(spark, csv_path))
+    model, test, _ = train_and_save(spark, source_dir, f"{out}/model", trees, extract)
+    tested = stored(score(model, test).select("etiqueta", "prediccion"))
+    metrics = classification_metrics(tested, "etiqueta", "prediccion")
+    class_distribution(tested, "prediccion", {0: config.LABEL_ACTIVE, 1: config.LABEL_INACTIVE}) \
+        .write.mode("errorifexists").parquet(f"{out}/class_distribution")
     metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
     metrics = spark.read.parquet(f"{out}/metrics")
-    extract = labelled(read_datos_modelo(spark, source_dir))
-    flagged = flagged_codes(score(model, extract.where(F.col("etiqueta") == 0)),
+    flagged = flagged_codes(score(model, labelled(extract).where(F.col("etiqueta") == 0)),
                             "codigoPrograma", "etiqueta", "prediccion")
     flagged.write.mode("errorifexists").parquet(f"{out}/flagged")
     flagged = spark.read.parquet(f"{out}/flagged")

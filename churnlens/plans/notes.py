@@ -8,7 +8,7 @@ scores of a contract's notes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import config
@@ -22,12 +22,26 @@ from churnlens.sources.tables import read_programas
 NOTE_PREFIX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2} "
 
 
+def note_time(line: Column) -> Column:
+    """Time of a note line; null if the line isn't a dated note."""
+    iso = F.concat(F.substring(line, 7, 4), F.lit("-"), F.substring(line, 4, 2), F.lit("-"),
+                   F.substring(line, 1, 2), F.substring(line, 11, 6))
+    return F.when(line.rlike(NOTE_PREFIX), iso.try_cast("timestamp_ntz"))
+
+
+def latest_note(observations: Column) -> Column:
+    """The note line with the latest time, unchanged; of equal times the last one; null if there is none.
+
+    Works inside the cell: notes never become rows.
+    """
+    lines = F.transform(F.split(observations, "\r?\n", -1), lambda line, i: F.struct(note_time(line).alias("fecha"), i.alias("i"), line.alias("linea")))
+    return F.array_max(F.filter(lines, lambda n: n["fecha"].isNotNull()))["linea"]
+
+
 def note_lines(rows: DataFrame) -> DataFrame:
     """One row per valid dated note line: ``fecha`` and the raw text after the prefix."""
     lines = rows.select(*KEYS, F.explode(F.split(F.col("Observaciones"), "\r?\n", -1)).alias("linea"))
-    dated = lines.where(F.col("linea").rlike(NOTE_PREFIX)).withColumn(
-        "fecha", F.concat(F.substring("linea", 7, 4), F.lit("-"), F.substring("linea", 4, 2), F.lit("-"),
-                          F.substring("linea", 1, 2), F.substring("linea", 11, 6)).try_cast("timestamp_ntz"))
+    dated = lines.withColumn("fecha", note_time(F.col("linea")))
     return dated.where(F.col("fecha").isNotNull()).select(
         *KEYS, "fecha", F.substring("linea", 18, 1 << 30).alias("nota"))
 
