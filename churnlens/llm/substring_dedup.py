@@ -117,7 +117,7 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, text, places in zip(batch.doc_id, batch.text, batch.places):
             hashes, starts, ends, _ = _words(text)
-            hashes = hashes.view(np.int64)
+            hashes = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)  # half of each is enough to compare neighbours
             for place in places:
                 a, b = place["at"], place["to"]
                 left, right = slice(max(a - NEIGHBOURS, 0), a), slice(b, b + NEIGHBOURS)
@@ -138,7 +138,7 @@ def _extended(texts: DataFrame, passages: DataFrame) -> DataFrame:
              .union(passages.select("first_doc_id", F.col("at") + F.col("shift"), F.col("to") + F.col("shift"))).distinct()
              .groupBy(F.col("doc_id").alias("asked_id")).agg(F.collect_list(F.struct("at", "to")).alias("places")))
     near = stored(texts.join(asked, F.col("doc_id") == F.col("asked_id")).select("doc_id", "text", "places").mapInPandas(
-        _surroundings, "near_id long, near_at int, near_to int, before array<long>, starts array<int>, after array<long>, ends array<int>"))
+        _surroundings, "near_id long, near_at int, near_to int, before array<int>, starts array<int>, after array<int>, ends array<int>"))
     first = near.select(*(F.col(c).alias(f"first_{c}") for c in ("near_id", "near_at", "near_to", "before", "after")))
     both = (passages.join(near, (F.col("doc_id") == F.col("near_id")) & (F.col("at") == F.col("near_at")) & (F.col("to") == F.col("near_to")))
             .join(first, (F.col("first_doc_id") == F.col("first_near_id")) & (F.col("at") + F.col("shift") == F.col("first_near_at"))
