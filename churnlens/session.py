@@ -35,7 +35,7 @@ def build_session(app_name: str = "churnlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; if unset, one in the session's warehouse folder.
 
-    Both are storage that every executor reaches.
+    On a cluster, either must be storage that every executor reaches; the default warehouse is a local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
