@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.joins import with_scalars
+from churnlens.operators.joins import stored, with_scalars
+from churnlens.operators.ordering import with_position
 
 
 def long_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -90,3 +91,23 @@ def fold_rare(df: DataFrame, cols: Sequence[str], share: float, label: str) -> D
         replaced[c] = F.when(F.coalesce(keep, F.lit(False)), text).otherwise(F.lit(label))
     return df.withColumns(replaced)
 
+
+def with_text_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``df`` with each value of ``cols`` replaced by its position among the column's distinct values.
+
+    Values are in ascending text order, nulls last. The distinct values of all columns are ranked by one
+    distributed sort and joined back, so a column may have any number of them.
+    """
+    values = long_values(df, cols).where("valor IS NOT NULL").distinct()
+    ranked = stored(with_position(values, ["columna", "valor"], "posicion", 0))
+    # One entry per column: where its values begin, and how many there are.
+    first = ranked.groupBy("columna").agg(F.min("posicion").alias("desde"), F.count("*").alias("n"))
+    columns = first.agg(F.map_from_entries(F.collect_list(F.struct("columna", F.struct("desde", "n")))).alias("_columns"))
+    coded = with_scalars(df, columns)
+    for c in cols:
+        codes = ranked.where(F.col("columna") == c).select(F.col("valor").alias("_value"), F.col("posicion").alias("_position"))
+        column = F.col("_columns")[c]
+        code = F.coalesce(F.col("_position") - column["desde"], column["n"], F.lit(0)).cast("int")
+        coded = (coded.join(codes, F.col(c).cast("string") == F.col("_value"), "left")
+                 .withColumn(c, code).drop("_value", "_position"))
+    return coded.drop("_columns")

@@ -3,11 +3,11 @@
 ``sample`` and ``randomSplit`` return approximately ``n`` rows and depend on the
 partitioning. Here each row gets a seeded 64-bit hash of its contents; the
 sample is the ``n`` rows with the smallest hashes. To avoid sorting everything
-in one task, rows are counted per hash prefix (a bounded table of 65,536
-buckets) and whole buckets below the boundary are kept. Inside the boundary
-bucket, rows are counted per hash value (about ``rows / 65,536`` values), which
-fixes the last hash value to take and how many of its rows. Rows sharing a hash
-are copies of each other, so that many of them are taken by dense positions
+in one task, rows are counted by the first 16 bits of their hash, which shows
+the bucket that the boundary lies in. That bucket's rows are counted by the next
+16 bits, and so on until whole buckets make up the sample; the driver gets at
+most 65,536 counts a step, whatever the table's size. Rows that agree in all 64
+bits are copies of each other, so that many of them are taken by dense positions
 computed per partition: a group of copies holding a third of the table never
 lands in one task.
 """
@@ -22,12 +22,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.ordering import with_position
 
-PREFIX_BITS = 16
-
-
-def _hashed(df: DataFrame, cols: Sequence[str], seed: int) -> DataFrame:
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return df.withColumn("_h", h).withColumn("_bucket", F.shiftrightunsigned("_h", 64 - PREFIX_BITS))
+STEP_BITS = 16
 
 
 def smallest_by_hash(df: DataFrame, n: int, seed: int, cols: Sequence[str] | None = None) -> DataFrame:
@@ -37,34 +32,25 @@ def smallest_by_hash(df: DataFrame, n: int, seed: int, cols: Sequence[str] | Non
     Rows identical in ``cols`` are interchangeable, so ties between them do not
     change the result.
     """
-    cols = list(cols or df.columns)
     if n <= 0:
         return df.limit(0)
     # The hash is deterministic, so each pass may recompute it from the source.
-    hashed = _hashed(df, cols, seed)
-    boundary, remainder = _cut(hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")), "_bucket", n)
-    if boundary is None:
-        return df
-    edge = hashed.where(F.col("_bucket") == boundary)
-    last, take = _cut(edge.groupBy("_h").agg(F.count(F.lit(1)).alias("n")), "_h", remainder)
-    below = hashed.where((F.col("_bucket") < boundary)
-                         | ((F.col("_bucket") == boundary) & (F.col("_h") < last)))
-    copies = with_position(edge.where(F.col("_h") == last), [], "_pos", 1) \
-        .where(F.col("_pos") <= take).drop("_pos")
-    return below.unionByName(copies).drop("_h", "_bucket")
-
-
-def _cut(counts: DataFrame, key: str, n: int):
-    """The key value at which the running count of ``counts`` (ascending) reaches ``n``.
-
-    Returns (value, rows to take from it), or (None, 0) when all rows fit.
-    """
-    taken = 0
-    for row in sorted(counts.collect(), key=lambda r: r[key]):
-        if taken + row["n"] >= n:
-            return row[key], n - taken
-        taken += row["n"]
-    return None, 0
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols or df.columns]))
+    below, edge = F.lit(False), F.lit(True)
+    for bits in range(STEP_BITS, 65, STEP_BITS):
+        prefix = F.shiftrightunsigned("_h", 64 - bits)
+        counts = hashed.where(edge).groupBy(prefix.alias("prefix")).agg(F.count(F.lit(1)).alias("n")).collect()
+        for row in sorted(counts, key=lambda r: r.prefix):
+            if row.n >= n:
+                break
+            n -= row.n
+        else:
+            return df
+        below, edge = below | (edge & (prefix < row.prefix)), prefix == row.prefix
+        if row.n == n:
+            return hashed.where(below | edge).drop("_h")
+    copies = with_position(hashed.where(edge), [], "_pos", 1).where(F.col("_pos") <= n).drop("_pos")
+    return hashed.where(below).unionByName(copies).drop("_h")
 
 
 def undersample(df: DataFrame, label: str, majority: int = 0, seed: int = 42,

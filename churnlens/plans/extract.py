@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnlens import config
 from churnlens.functions.labels import binary_label
-from churnlens.operators.categories import approximate_frequencies, fold_rare, frequency_table
+from churnlens.operators.categories import approximate_frequencies, fold_rare, frequency_table, with_text_codes
 from churnlens.operators.sampling import split_by_key, undersample
 from churnlens.operators.scaling import standardize
 from churnlens.sources.tables import read_datos_modelo
@@ -76,11 +76,8 @@ def encode_churn_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ordinal_encode_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each categorical value coded by its position in the column's ascending distinct values."""
-    extract = read_datos_modelo(spark, source_dir)
-    coded = ordinal_indexer().fit(extract).transform(extract)
-    return coded.select("codigoPrograma", *[F.col(c + "__code").cast("int").alias(c)
-                                            for c in ["qPersonas", "qMascotas", "localidad",
-                                                      "nombrePlan", "agricultor", "hija", "madre"]])
+    cols = ["qPersonas", "qMascotas", "localidad", "nombrePlan", "agricultor", "hija", "madre"]
+    return with_text_codes(read_datos_modelo(spark, source_dir).select("codigoPrograma", *cols), cols)
 
 
 def balanced_undersample(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from churnlens import schemas
 from churnlens.functions import json_arrays as J
 from churnlens.functions import parsing as P
 from churnlens.functions.text import clean_text, compact_label
-from churnlens.operators.categories import fold_rare, frequency_table
+from churnlens.operators.categories import fold_rare, frequency_table, with_text_codes
 from churnlens.operators.dedup import keep_earliest
 from churnlens.operators.imputation import impute_group_mean, repair_group_mean
 from churnlens.operators.metrics import class_distribution, classification_metrics
@@ -241,3 +241,21 @@ def test_hash_sample_splits_a_dominant_group_of_copies(spark):
     a = sorted(map(tuple, smallest_by_hash(df, 150, 3).collect()))
     b = sorted(map(tuple, smallest_by_hash(df.repartition(2), 150, 3).collect()))
     assert a == b
+
+
+def test_sample_holds_the_smallest_hashes(spark):
+    # About three hashes share their first 16 bits, so the boundary takes several steps.
+    df = spark.range(200_000).withColumn("copy", F.lit(1)).unionByName(spark.range(50).withColumn("copy", F.lit(1)))
+    hashes = lambda rows: sorted(r.h for r in rows.select(F.xxhash64(F.lit(3), "id", "copy").alias("h")).collect())
+    unsigned = sorted(hashes(df), key=lambda h: h % (1 << 64))
+    for n in (1, 2, 777, 100_001, 200_049):
+        assert hashes(smallest_by_hash(df, n, 3)) == sorted(unsigned[:n])
+
+
+def test_text_codes_of_many_values(spark):
+    df = spark.range(3000).select("id", F.when(F.col("id") % 7 > 0, F.col("id").cast("string")).alias("a"),
+                                  F.lit(None).cast("string").alias("b"), F.element_at(F.array(F.lit("é"), F.lit("Z"), F.lit("")), (F.col("id") % 3 + 1).cast("int")).alias("c"))
+    order = {v: i for i, v in enumerate(sorted(str(i) for i in range(3000) if i % 7))}
+    got = {r.id: (r.a, r.b, r.c) for r in with_text_codes(df, ["a", "b", "c"]).collect()}
+    assert got == {i: (order.get(str(i), len(order)), 0, (2, 1, 0)[i % 3]) for i in range(3000)}
+    assert with_text_codes(df.limit(0), ["a"]).isEmpty()
