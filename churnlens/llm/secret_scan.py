@@ -3,14 +3,18 @@
 Known shapes are assignments of secret-like names, access key ids and long hexadecimal strings.
 Any other long string passes a battery of randomness tests over its inferred encoding: evenness of
 its symbols (chi-squared), runs above and below the middle of the alphabet, and correlation between
-neighbours. A string counts as random if no test rejects it, and if ordinary text would hardly be as
-even. The second condition depends on length, since short words can look even by chance; it is held by
-controlling the rate of false discoveries (Benjamini-Hochberg) over the whole corpus, within each
+neighbours. A string counts as random if no test rejects it, and if ordinary text would hardly look like
+it. For mixed-case strings, that is the chance that text is as even. Small alphabets are too even for
+that; there, the string's likelihood as random symbols is set against its likelihood as words, by how
+common its letters are and how often letters and digits alternate. Short words can look random by chance,
+so the rate of false discoveries (Benjamini-Hochberg) is controlled over the whole corpus, within each
 encoding and class of lengths.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +38,10 @@ ENCODINGS = (
 )
 # Chance that two letters of ordinary text are equal.
 TEXT_COINCIDENCE = 0.065
+# Letters of ordinary text per thousand, a to z.
+LETTERS_PER_THOUSAND = (82, 15, 28, 43, 127, 22, 20, 61, 70, 1.5, 7.7, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 9.8, 24, 1.5, 20, 0.7)
+# Chance that ordinary text changes between letters and digits from one symbol to the next.
+TEXT_SWITCHES = 0.1
 FALSE_DISCOVERIES = 0.01
 # A test rejects randomness beyond this many standard deviations.
 REJECT = 3.3
@@ -69,7 +77,24 @@ def _decoded(span: Column) -> Column:
     codes = F.transform(F.split(value, ""), lambda c: F.instr(alphabet, c).cast("double"))
     return F.struct(span["start"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"),
                     span["kind"].alias("kind"), F.filter(codes, lambda c: c > 0).alias("codes"),
-                    F.length(alphabet).cast("double").alias("k"))
+                    F.length(alphabet).cast("double").alias("k"), _as_words(value, alphabet).alias("words"))
+
+
+def _as_words(value: Column, alphabet: Column) -> Column:
+    """Logarithm (base 10) of a string's likelihood as ordinary text over that as random symbols.
+
+    If ordinary text holds the string, this is below -x with a chance of at most one in 10^x.
+    """
+    count = lambda text, symbols: F.length(F.regexp_replace(text, f"[^{symbols}]", "")).cast("double")
+    letters, digits, size = count(alphabet, "A-Za-z"), count(alphabet, "0-9"), F.length(alphabet)
+    common = F.array(*(F.lit(math.log10(f / 1000)) for f in LETTERS_PER_THOUSAND))
+    only = F.split(F.regexp_replace(F.lower(value), "[^a-z]", ""), "")
+    rarity = F.aggregate(only, F.lit(0.0), lambda a, c: a + F.when(c == "", 0.0).otherwise(F.get(common, F.ascii(c) - 97) + F.log10(letters)))
+    switches = F.size(F.split(value, "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")) - 1
+    chance = 2 * letters * digits / size / size
+    alternation = (switches * F.log10(TEXT_SWITCHES / chance)
+                   + (F.length(value) - 1 - switches) * F.log10((1 - TEXT_SWITCHES) / (1 - chance)))
+    return rarity + F.when(digits > 0, alternation).otherwise(0.0)
 
 
 def _scored(c: Column) -> Column:
@@ -96,8 +121,9 @@ def _scored(c: Column) -> Column:
     excess = n * F.greatest(k * TEXT_COINCIDENCE - 1, F.lit(0.5))
     even = (chi - (k - 1) - excess) / F.sqrt(2 * (k - 1) + 4 * excess)
     p = 1 / (1 + F.exp(-(1.5976 * even + 0.07056 * F.pow(even, 3.0))))  # normal distribution function
+    unlikely = F.when(k < 64, F.least(c["words"], F.lit(0.0))).otherwise(F.log10(p))
     return F.struct(c["start"].alias("start"), c["rank"].alias("rank"), c["end"].alias("end"), c["kind"].alias("kind"),
-                    F.greatest(uneven, F.abs(odd_runs), F.abs(serial)).alias("z"), F.ceil(100 * F.log10(F.greatest(p, F.lit(1e-30)))).alias("p"),
+                    F.greatest(uneven, F.abs(odd_runs), F.abs(serial)).alias("z"), F.ceil(100 * F.greatest(unlikely, F.lit(-30.0))).alias("p"),
                     F.concat_ws("/", k.cast("int"), F.floor(F.log2(n))).alias("stratum"))
 
 
