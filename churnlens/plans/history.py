@@ -31,16 +31,23 @@ TREES, DEPTH, MIN_LEAF_ROWS = 20, 3, 50
 
 
 def life_spans(programas: DataFrame) -> DataFrame:
-    """``inicio`` and ``fin`` (null while running) per code of the clean family contracts.
+    """``inicio``, ``fin`` (null while running) and ``motivo`` per code of the clean family contracts.
 
+    ``motivo`` is the reason stated on the inactive row that ended at ``fin``, the first in text order of several.
     Codes without a start, that end before they start, or were cancelled at an unknown time are left out.
     """
-    clean = clean_family_rows(programas).select("codigoPrograma", "fechaSolicitud", "FechaRescindido", status_columns()[1])
+    clean = clean_family_rows(programas).select("codigoPrograma", "fechaSolicitud", "FechaRescindido", status_columns()[1],
+                                                P.status_rest(F.col("EstadoActual")).alias("motivo"))
+    reason = F.when(F.col("etiqueta") == 1, F.col("motivo"))
+    # The least of these is the latest end's first stated reason.
+    latest = F.struct(F.timestamp_diff("MICROSECOND", F.col("FechaRescindido"), F.lit(dt.datetime(2000, 1, 1)).cast("timestamp_ntz")).alias("end"),
+                      reason.isNull().alias("none"), reason.alias("motivo"))
     spans = clean.groupBy("codigoPrograma").agg(
         F.min("fechaSolicitud").alias("inicio"), F.max("FechaRescindido").alias("fin"),
-        F.coalesce(F.max("etiqueta"), F.lit(0)).alias("cancelado"))
+        F.coalesce(F.max("etiqueta"), F.lit(0)).alias("cancelado"),
+        F.min(F.when(F.col("FechaRescindido").isNotNull(), latest))["motivo"].alias("motivo"))
     timed = F.when(F.col("fin").isNull(), F.col("cancelado") == 0).otherwise(F.col("fin") >= F.col("inicio"))
-    return spans.where(F.col("inicio").isNotNull() & timed).select("codigoPrograma", "inicio", "fin")
+    return spans.where(F.col("inicio").isNotNull() & timed).select("codigoPrograma", "inicio", "fin", "motivo")
 
 
 def monthly_rates(programas: DataFrame) -> DataFrame:
@@ -70,14 +77,20 @@ def date_before_export(programas: DataFrame, days: int) -> dt.date | None:
     return as_of_time(programas).select(F.date_sub(F.to_date("fecha_corte"), days)).first()[0]
 
 
+def running_at(programas: DataFrame, corte: dt.date | None) -> DataFrame:
+    """Contracts running at midnight of ``corte``: days since their start, and whether they were cancelled
+    within the next ``HORIZON_DAYS`` days (``cancelado``, 1 or 0)."""
+    cut = F.lit(corte).cast("date").cast("timestamp_ntz")
+    ended = F.col("fin") < cut + F.expr(f"INTERVAL {HORIZON_DAYS} DAYS")
+    return life_spans(programas).where((F.col("inicio") < cut) & (F.col("fin").isNull() | (F.col("fin") >= cut))).select(
+        "codigoPrograma", P.elapsed_days(F.col("inicio"), cut).alias("duracion"), F.coalesce(ended, F.lit(False)).cast("int").alias("cancelado"))
+
+
 def features_at(programas: DataFrame, corte: dt.date | None) -> DataFrame:
     """Contracts running at midnight of ``corte``, with features from before it and their outcome after it.
 
-    ``cancelado`` is 1 if the contract was cancelled within ``HORIZON_DAYS`` days. Invoices count by the
-    start of their billing period.
+    Invoices count by the start of their billing period.
     """
-    cut = F.lit(corte).cast("date").cast("timestamp_ntz")
-    running = life_spans(programas).where((F.col("inicio") < cut) & (F.col("fin").isNull() | (F.col("fin") >= cut)))
     lines = invoice_rows(earliest_rows(programas, ["Cuotas"]), [
         "factura", "valorCuotaSinDescuento", "porcentajeDescuento", "valorDescuento", "periodoCuota"])
     # Invoices of one period are pooled first, so that fees of the first and last period can be compared.
@@ -88,10 +101,8 @@ def features_at(programas: DataFrame, corte: dt.date | None) -> DataFrame:
         F.sum("n").alias("qFacturas"), F.try_divide(F.sum("porcentaje"), F.sum("con").cast("double")).alias("promPercDesc"),
         F.sum("descuentos").alias("qDescOtorgado"),
         (F.max_by("cuota", "periodoInicial") - F.min_by("cuota", "periodoInicial")).alias("cambioCuota"))
-    ended = F.col("fin") < cut + F.expr(f"INTERVAL {HORIZON_DAYS} DAYS")
-    return running.join(known, "codigoPrograma", "left").fillna(0, ["qFacturas", "qDescOtorgado"]).select(
-        "codigoPrograma", P.elapsed_days(F.col("inicio"), cut).alias("duracion"), "qFacturas", "promPercDesc",
-        "qDescOtorgado", "cambioCuota", F.coalesce(ended, F.lit(False)).cast("int").alias("cancelado"))
+    return running_at(programas, corte).join(known, "codigoPrograma", "left").fillna(0, ["qFacturas", "qDescOtorgado"]).select(
+        "codigoPrograma", "duracion", "qFacturas", "promPercDesc", "qDescOtorgado", "cambioCuota", "cancelado")
 
 
 # ----------------------------------------------------------------------------- jobs

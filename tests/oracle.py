@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ["programas", "inscritos", "datos_modelo"]
+TABLES = ["programas", "inscritos", "datos_modelo", "notas_sentimiento"]
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
