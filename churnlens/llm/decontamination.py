@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.joins import stored
 
-# Offsets that must agree. One replaced word leaves one of the masks intact in each window.
-SEEDS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 4, 6, 7))
+# Offsets that must agree. Wherever one of 8, two of 10 or three of 15 words are replaced, one of the masks fits
+# between them in some window.
+SEEDS = ((0, 2, 3, 5, 7), (0, 2, 5, 6, 7), (0, 3, 4, 6, 7), (1, 2, 3, 4, 5))
 SPAN = 8
 # Benchmark texts shorter than the masks are found word for word, from this many words on.
 SHORTEST = 4

@@ -158,6 +158,19 @@ def test_leaks_are_found_although_words_are_replaced(spark, replaced, found):
     assert [(r.doc_id, r.item_id) for r in got] == ([(1, 5)] if found else [])
 
 
+def test_replaced_words_never_hide_a_short_benchmark_text(spark):
+    items = {8: (words(71, 8), 1), 10: (words(72, 10), 2), 15: (words(73, 15), 3)}
+    texts, want = {}, {}
+    for size, (item, replaced) in items.items():
+        for places in combinations(range(size), replaced):
+            i = len(texts)
+            quoted = ["other" if k in places else w for k, w in enumerate(item)]
+            texts[i], want[i] = " ".join([*words(100 + i, 9), *quoted, *words(900 + i, 9)]), size
+    bench = spark.createDataFrame([(size, " ".join(item)) for size, (item, _) in items.items()], "item_id long, text string")
+    got = decontamination.contaminated_documents(table(spark, texts), bench).collect()
+    assert {r.doc_id: r.item_id for r in got} == want and len(got) == len(want)
+
+
 def test_partial_and_shifted_leaks_are_found(spark):
     item = words(7, 40)
     leaks = {1: item[:30], 2: [*item[:19], "inserted", *item[19:]], 3: item[:20] + item[21:], 4: item[5:12], 5: item[:9] + ["more"] + item[9:18]}
