@@ -14,12 +14,13 @@ def keep_earliest(df: DataFrame, keys: Sequence[str], order: str,
 
     A null key value forms a group of its own. Ties on ``order`` are broken by the
     values of the ``tiebreak`` columns (nulls first), so the kept row does not
-    depend on partitioning. The plan is an aggregate (``min_by``) rather than
+    depend on partitioning. The plan is an aggregate (``min``) rather than
     a ranking window: rows are combined map-side before the shuffle, so a key that
     holds a large share of the rows never lands whole in one task.
     """
-    ordering = [F.col(order).isNull(), F.col(order), *[F.col(c) for c in tiebreak]]
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (df.groupBy(*keys)
-            .agg(F.min_by(row, F.struct(*ordering)).alias("_kept"))
-            .select("_kept.*"))
+    # One struct holds each column once: what decides comes first, the rest follows.
+    ordering = [F.col(order).isNull().alias("_last"), *dict.fromkeys([order, *tiebreak])]
+    rest = [c for c in df.columns if c not in {*ordering[1:], *keys}]
+    kept = df.groupBy(*keys).agg(F.min(F.struct(*ordering, *rest)).alias("_kept"))
+    # Keys come from the grouping, so that rows placed by them still count as placed.
+    return kept.select(*(F.col(c) if c in keys else F.col(f"_kept.{c}") for c in df.columns))

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.joins import stored
 from churnlens.plans.contracts import CLEAN_ROWS_CTE, clean_family_rows, earliest_rows
 from churnlens.plans.invoices import INVOICE_OBJECTS_SQL, invoice_rows
 from churnlens.sources.tables import read_programas
 
 CHANGES = ["ingresos", "nuevos", "recuperados", "aumentos", "rebajas", "perdidos"]
+# Export rows whose invoices one task holds, some 200 MB of text.
+TASK_ROWS = 20_000
 
 
 def billed_amounts(programas: DataFrame) -> DataFrame:
     """``importe`` billed per family contract and calendar month; equal invoice lines count once.
 
-    Rows are placed by contract before their invoices are unnested, so that nothing after that shuffles lines.
+    Rows are placed by contract before anything else, so that neither they nor their invoices are shuffled
+    again. The number of partitions follows the rows: Spark would merge them by their compressed size, and
+    invoices take many times that room once they are unnested.
     """
-    family = clean_family_rows(programas).select("codigoPrograma").distinct()
-    rows = earliest_rows(programas, ["Cuotas"]).join(family, "codigoPrograma", "left_semi")
-    lines = invoice_rows(rows.repartition("codigoPrograma")).where("periodoInicial IS NOT NULL AND valorCuotaConDescuento IS NOT NULL")
+    tasks = max(math.ceil(programas.count() / TASK_ROWS), int(programas.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = programas.repartition(tasks, "codigoPrograma")
+    family = clean_family_rows(placed).select("codigoPrograma").distinct()
+    rows = earliest_rows(placed, ["Cuotas"]).join(family, "codigoPrograma", "left_semi")
+    lines = invoice_rows(rows).where("periodoInicial IS NOT NULL AND valorCuotaConDescuento IS NOT NULL")
     return lines.distinct().groupBy("codigoPrograma", F.trunc("periodoInicial", "month").alias("mes")) \
         .agg(F.sum("valorCuotaConDescuento").alias("importe"))
 
@@ -44,7 +53,8 @@ def income_bridge(billed: DataFrame) -> DataFrame:
         F.when(F.col("follows"), F.greatest(-change, nothing)).otherwise(nothing).alias("rebajas"), nothing.alias("perdidos"))
     lost = F.struct(F.add_months("mes", 1).alias("mes"), F.lit(0).alias("contratos"), *(nothing.alias(c) for c in CHANGES[:-1]), amount.alias("perdidos"))
     events = compared.select(F.inline(F.when(F.col("goes_on"), F.array(gained)).otherwise(F.array(gained, lost))))
-    sums = events.groupBy("mes").agg(F.sum("contratos").alias("contratos"), *(F.sum(c).alias(c) for c in CHANGES))
+    # A row per month, read twice below; the invoices are only read once.
+    sums = stored(events.groupBy("mes").agg(F.sum("contratos").alias("contratos"), *(F.sum(c).alias(c) for c in CHANGES)))
     calendar = sums.where("contratos > 0").agg(F.explode(F.sequence(F.min("mes"), F.max("mes"), F.expr("INTERVAL 1 MONTH"))).alias("mes"))
     return calendar.join(sums, "mes", "left").select(
         "mes", F.coalesce("contratos", F.lit(0)).alias("contratos"), *(F.round(F.coalesce(c, nothing), 2).alias(c) for c in CHANGES))
