@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlens import config, schemas
 from churnlens.functions import json_arrays as J
 from churnlens.functions import parsing as P
-from churnlens.operators.joins import with_scalars
+from churnlens.operators.joins import stored, with_scalars
 from churnlens.operators.pivots import count_pivot, multi_pivot
 from churnlens.plans.contracts import (
     CLEAN_ROWS_CTE, KEYS, clean_family_rows, earliest_rows, shared_earliest,
@@ -67,7 +67,8 @@ def outcome_rarity(attempts: DataFrame, share: float = config.OUTCOME_SHARE) ->
 
 def frequent_outcome_counts(programas: DataFrame, earliest: DataFrame | None = None) -> DataFrame:
     """Per code, attempts of each known outcome, rare outcomes folded away."""
-    attempts = modelled_attempts(programas, earliest)
+    # Read twice below; the JSON texts are only parsed once.
+    attempts = stored(modelled_attempts(programas, earliest).select("codigoPrograma", "comentario"))
     frequent = outcome_rarity(attempts).where(~F.col("rara")).select("comentario")
     kept = attempts.join(frequent, "comentario", "left_semi")
     return count_pivot(kept, "codigoPrograma", "comentario", config.OUTCOME_COLUMNS)

@@ -20,7 +20,7 @@ from churnlens.functions.labels import binary_label
 from churnlens.operators import cleaning
 from churnlens.operators.dedup import keep_earliest
 from churnlens.operators.imputation import impute_group_mean, repair_group_mean
-from churnlens.operators.joins import materialize, with_scalars
+from churnlens.operators.joins import stored, with_scalars
 from churnlens.session import fresh_dir
 from churnlens.sources.tables import read_programas
 
@@ -59,12 +59,12 @@ def earliest_rows(programas: DataFrame, columns: Sequence[str] = ()) -> DataFram
 
 
 def shared_earliest(programas: DataFrame) -> DataFrame:
-    """De-duplicated rows with every column the feature steps read, checkpointed for reuse.
+    """De-duplicated rows with every column the feature steps read, stored for reuse.
 
-    Several steps read these rows; the checkpoint computes the de-duplication
-    once and writes it to the shared folder, which also cuts the lineage.
+    Several steps read these rows, most of them without the wide JSON columns, which
+    a stored table lets them skip.
     """
-    return materialize(earliest_rows(programas, SHARED_SOURCE))
+    return stored(earliest_rows(programas, SHARED_SOURCE))
 
 
 def as_of_time(programas: DataFrame) -> DataFrame:

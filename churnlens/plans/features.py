@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlens import config
 from churnlens.functions.text import clean_text
 from churnlens.operators.categories import fold_rare
-from churnlens.operators.joins import materialize
+from churnlens.operators.joins import stored
 from churnlens.operators.metrics import class_distribution, classification_metrics
 from churnlens.operators.sampling import split_by_key, undersample
 from churnlens.plans import members as M
@@ -48,9 +48,9 @@ def churn_features(programas: DataFrame, members: DataFrame) -> DataFrame:
                        *status_columns())
     rows = rows.where(M.outlier_mask())
     as_text = {c: F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in CATEGORICAL}
-    # Folding counts values before replacing them; the checkpoint keeps the two
-    # passes from recomputing the whole pipeline and bounds the lineage.
-    rows = materialize(rows.withColumns(as_text))
+    # Folding counts values before replacing them; the stored table keeps the
+    # two passes from recomputing the whole pipeline and bounds the lineage.
+    rows = stored(rows.withColumns(as_text))
     folded = fold_rare(rows, CATEGORICAL, config.CATEGORY_SHARE, config.OTHER_TITLE)
     folded = folded.withColumns({c: F.col(c).cast("double") for c in NUMERIC})
     return folded.select(*FEATURE_COLUMNS)
